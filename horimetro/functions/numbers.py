@@ -35,13 +35,13 @@ def round1(x: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Parse a text cell as a double; cells that are not plain numbers give 0.0.
 
-    ``try_cast`` alone would accept forms such as ``1d`` or ``nan``, so the
-    cell is checked against :data:`NUMBER_PATTERN` first.
+    The cell is checked against :data:`NUMBER_PATTERN` first, so the cast
+    only ever sees well-formed numbers: it cannot fail under ANSI mode, and
+    forms that a bare cast would accept (``1d``, ``nan``, ``Infinity``) are
+    ruled out.  The cast itself drops the surrounding white space.
     """
     c = _col(text)
-    trimmed = F.regexp_replace(c, r"\A\s+|\s+\z", "")
-    parsed = F.when(c.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
-    return F.coalesce(parsed, F.lit(0.0))
+    return F.coalesce(F.when(c.rlike(NUMBER_PATTERN), c.cast("double")), F.lit(0.0))
 
 
 def parse_decimal_comma(text: Column | str) -> Column:

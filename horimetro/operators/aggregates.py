@@ -32,10 +32,33 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return left.join(F.broadcast(right), "__one").drop("__one")
 
 
-def kpis(rows: DataFrame) -> DataFrame:
-    """One row: entry count, total hours (0.0 when empty) and distinct professionals."""
+def _entries(counts: str | None) -> Column:
+    """Entry count: rows of fact input, or the sum of a count column of cube input."""
+    if counts is None:
+        return F.count(F.lit(1))
+    return F.coalesce(F.sum(counts), F.lit(0)).cast("long")
+
+
+def hours_cube(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Entry count ``registros`` and hour sum per combination of ``keys``.
+
+    Dashboards and reports read many breakdowns of the same selection; all
+    of them can be derived from this compact table (one row per key
+    combination that occurs), so the fact rows are scanned once.  Hours stay
+    in ``horas_em_minutos`` (now a sum), so the hour aggregates work on the
+    cube unchanged; counts must sum ``registros`` (pass ``counts="registros"``).
+    """
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("registros"), F.sum(S.HORAS).alias(S.HORAS))
+
+
+def kpis(rows: DataFrame, counts: str | None = None) -> DataFrame:
+    """One row: entry count, total hours (0.0 when empty) and distinct professionals.
+
+    ``rows`` are fact rows, or a cube from :func:`hours_cube` with
+    ``counts="registros"``.
+    """
     return rows.agg(
-        F.count(F.lit(1)).alias("registros"),
+        _entries(counts).alias("registros"),
         round1(F.coalesce(F.sum(S.HORAS), F.lit(0.0))).alias(HORAS),
         F.count_distinct(S.PROFISSIONAL).alias("profissionais"),
     )
@@ -66,13 +89,14 @@ def hours_by_period(rows: DataFrame) -> DataFrame:
     return with_positions(per_period, [period_order_key(S.MES_ANO), F.col(S.MES_ANO)], name="ordem")
 
 
-def breakdowns(rows: DataFrame) -> DataFrame:
+def breakdowns(rows: DataFrame, counts: str | None = None) -> DataFrame:
     """KPIs and hours per professional, client, period, area and pair, as one long table.
 
     A single grouping-sets aggregation produces every breakdown from one scan
     and one shuffle.  The total row is always present (0 and 0.0 for an
     empty selection), and its ``profissionais`` is the number of rows of the
-    professional breakdown, i.e. the exact distinct count.
+    professional breakdown, i.e. the exact distinct count.  ``rows`` may be
+    fact rows or a cube (``counts="registros"``).
     """
     p, c, m, a = S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO, S.AREA
     grouped = rows.groupingSets(
@@ -82,7 +106,7 @@ def breakdowns(rows: DataFrame) -> DataFrame:
         m,
         a,
     ).agg(
-        F.count(F.lit(1)).alias("registros"),
+        _entries(counts).alias("registros"),
         F.sum(S.HORAS).alias("__sum"),
         F.grouping_id().alias("__gid"),
     )

@@ -1,12 +1,15 @@
 """Positions in a total order, and the ordered views built on them.
 
 A global ``row_number()`` window moves every row into one task.  The
-positions here are computed the distributed way instead: the rows are range
+positions here are computed the distributed way instead: rows are range
 partitioned and sorted by the order, each row's index inside its partition
-comes from ``monotonically_increasing_id``, and the partitions' starting
-offsets come from a per-partition count (one row per partition, so that side
-is bounded by the partition count and broadcast).  The order must be total,
-which every caller guarantees by ending it with a unique key.
+comes from ``monotonically_increasing_id``, and each partition's starting
+offset is the number of rows in the partitions before it.  The tagged rows
+are written once to the shared folder (they are aggregates, far smaller than
+the fact rows), so the offsets and the final join read stored values: the
+upstream is not recomputed and the positions cannot change between the two
+reads.  The order must be total, which every caller guarantees by ending it
+with a unique key.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from horimetro import schema as S
 from horimetro.functions import period_order_key, round1
+from horimetro.sources.store import stage
 
 _PID = "__part"
 _ROW = "__row"
@@ -38,18 +42,23 @@ def with_positions(
 ) -> DataFrame:
     """Add a 1-based ``int`` position of each row in ``order``, optionally per group.
 
-    ``order`` must be a total order (end it with a unique key), so that the
-    positions do not depend on how rows are spread over tasks.  Positions per
-    group are the global position in ``(partition_by, order)`` minus the
-    group's first position.
+    ``order`` must be a total order (end it with a unique key).  Positions
+    per group are the global position in ``(partition_by, order)`` minus the
+    group's first position.  The input is written to the shared folder once
+    (see the module notes), so call this on aggregated rows.
     """
+    spark = df.sparkSession
     keys = [F.col(c) for c in partition_by] + _sort_columns(order)
-    sorted_rows = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = sorted_rows.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _ROW, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_ROW, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_COUNT))
-    # One row per partition: the window below runs over a handful of rows.
+    stored = stage(tagged, "positions")
+    counts = stored.groupBy(_PID).agg(F.count(F.lit(1)).alias(_COUNT))
+    # One row per partition: this window runs over at most `parts` rows.
     offsets = counts.select(
         _PID,
         F.coalesce(
@@ -57,7 +66,7 @@ def with_positions(
             F.lit(0),
         ).alias(_OFFSET),
     )
-    out = tagged.join(F.broadcast(offsets), _PID).withColumn(name, F.col(_OFFSET) + F.col(_ROW) + F.lit(1))
+    out = stored.join(F.broadcast(offsets), _PID).withColumn(name, F.col(_OFFSET) + F.col(_ROW) + F.lit(1))
     if partition_by:
         firsts = out.groupBy(*partition_by).agg(F.min(name).alias(_FIRST))
         out = out.join(firsts, list(partition_by)).withColumn(name, F.col(name) - F.col(_FIRST) + F.lit(1))

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horimetro import schema as S
-from horimetro.operators.aggregates import breakdowns
+from horimetro.operators.aggregates import breakdowns, hours_cube
 from horimetro.operators.allocation import comparison_table, plan_vs_actual, remaining_clipped
 from horimetro.operators.ranking import order_by_stack_total
 from horimetro.operators.reshape import unpivot_spent_remaining
 from horimetro.operators.selection import ALL, Selection, slice_allocation, slice_dashboard
+from horimetro.sources.store import stage
 
 COMPARISON_COLUMNS = (
     S.PROFISSIONAL, S.CLIENTE, S.MES_ATUAL, S.HORAS_MES, S.HORAS_ALOCADAS, S.HORAS_GASTAS, S.HORAS_RESTANTES,
@@ -37,6 +38,7 @@ def plan_vs_actual_dashboard(
     Hours without a plan line appear nowhere, and with the default
     selections plan lines whose professional or client has no valid hours
     are hidden, as the dashboard offers only names found in the hours.
+    ``valid`` may be the fact rows or a cube of them (:func:`hours_cube`).
     """
     lines = slice_allocation(plan, valid, professionals, clients)
     rows = slice_dashboard(valid, professionals, clients, periods)
@@ -89,12 +91,22 @@ def dashboard(
     clients: Selection = ALL,
     periods: Selection = ALL,
 ) -> Dashboard:
-    """Build the dashboard for one selection; the comparison is absent without a stored plan."""
+    """Build the dashboard for one selection; the comparison is absent without a stored plan.
+
+    The valid entries are reduced once to a cube of hours and counts per
+    professional, client, period and area, written to the shared folder.
+    The breakdowns, the plan filter's name lists and the spent hours all read
+    that cube, so the fact rows are scanned once however many tables the
+    dashboard shows.  Only the detail rows read the facts again, lazily.
+    """
+    keys = [S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO, S.AREA]
+    cube = stage(hours_cube(valid, keys), "dashboard")
     details = slice_dashboard(valid, professionals, clients, periods)
+    selected = slice_dashboard(cube, professionals, clients, periods)
     comparison = table = stacked = order = None
     if plan is not None:
-        comparison = plan_vs_actual_dashboard(plan, valid, professionals, clients, periods)
+        comparison = plan_vs_actual_dashboard(plan, cube, professionals, clients, periods)
         table = comparison_table(comparison)
         stacked = unpivot_spent_remaining(comparison)
         order = order_by_stack_total(stacked)
-    return Dashboard(details, breakdowns(details), comparison, table, stacked, order)
+    return Dashboard(details, breakdowns(selected, counts="registros"), comparison, table, stacked, order)

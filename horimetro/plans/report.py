@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from horimetro import schema as S
 from horimetro.functions import format_count, format_ptbr, format_report_date, round1
-from horimetro.operators.aggregates import attach_scalars, kpis, period_span
+from horimetro.operators.aggregates import attach_scalars, hours_cube, kpis, period_span
 from horimetro.operators.allocation import plan_vs_actual, remaining_signed, total_remaining, with_utilization
 from horimetro.operators.ranking import with_positions
 from horimetro.operators.selection import ALL, Selection, slice_report
-from horimetro.sources.store import TableStore
+from horimetro.sources.store import TableStore, stage
 
 REPORT_COMPARISON_COLUMNS = (
     S.PROFISSIONAL, S.CLIENTE, S.MES_ATUAL, S.HORAS_MES, S.HORAS_ALOCADAS, S.HORAS_GASTAS, S.HORAS_RESTANTES,
@@ -86,13 +86,15 @@ def report_summary(
     rows: DataFrame,
     plan: DataFrame | None,
     report_date: _dt.date,
+    counts: str | None = None,
 ) -> DataFrame:
     """One row: span, entry count, hours, professionals and net plan balance, with printed forms.
 
-    ``rows`` are the selected entries (see :func:`slice_report`); the whole
-    plan is compared with them.  ``saldo`` is null when there is no plan.
+    ``rows`` are the selected entries (see :func:`slice_report`), or a cube
+    of them with ``counts="registros"``; the whole plan is compared with
+    them.  ``saldo`` is null when there is no plan.
     """
-    head = attach_scalars(kpis(rows), period_span(rows))
+    head = attach_scalars(kpis(rows, counts), period_span(rows))
     if plan is not None:
         head = attach_scalars(head, total_remaining(plan_vs_actual_report(plan, rows)))
     else:
@@ -139,7 +141,14 @@ def report_tables(
     periods: Selection = ALL,
     professionals: Selection = ALL,
 ) -> Report:
-    """Build the report for a period and professional selection."""
-    rows = slice_report(valid, periods, professionals)
+    """Build the report for a period and professional selection.
+
+    The valid entries are reduced once to a cube of hours and counts per
+    professional, client and period, written to the shared folder; the
+    header, the sections and the plan statuses all read that cube.
+    """
+    keys = [S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO]
+    cube = stage(hours_cube(valid, keys), "report")
+    rows = slice_report(cube, periods, professionals)
     statuses = assignment_status(plan, rows) if plan is not None else None
-    return Report(report_summary(rows, plan, report_date), report_sections(rows), statuses)
+    return Report(report_summary(rows, plan, report_date, counts="registros"), report_sections(rows), statuses)

@@ -43,6 +43,18 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/horimetro/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a run folder of its own under the shared folder and read it back.
+
+    This cuts the lineage: later jobs read the written files instead of
+    recomputing ``df``, and the files survive the loss of any executor.
+    Use it for compact intermediate results that several later steps read.
+    """
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
