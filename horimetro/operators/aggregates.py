@@ -99,6 +99,10 @@ def breakdowns(rows: DataFrame, counts: str | None = None) -> DataFrame:
     fact rows or a cube (``counts="registros"``).
     """
     p, c, m, a = S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO, S.AREA
+    if counts is None:
+        # Pre-aggregate before expanding: the grouping sets then multiply cube
+        # rows (one per key combination) instead of fact rows.
+        rows, counts = hours_cube(rows, [p, c, m, a]), "registros"
     grouped = rows.groupingSets(
         [[p], [c], [m], [a], [p, c], []],
         p,
@@ -157,14 +161,16 @@ def breakdowns(rows: DataFrame, counts: str | None = None) -> DataFrame:
 def facet_values(valid: DataFrame) -> DataFrame:
     """Sorted distinct non-null values of professional, client and period, by field.
 
-    The three columns are stacked and de-duplicated in one scan (the stack
-    is pipelined and the distinct is partially aggregated before the
-    shuffle).  Professionals and clients sort in code-point order, periods by
+    The distinct (professional, client, period) combinations are taken
+    first (partially aggregated before the shuffle), then the three columns
+    are stacked and de-duplicated, so the stack multiplies combinations, not
+    fact rows.  Professionals and clients sort in code-point order, periods by
     year then month.
     """
     from horimetro.operators.ranking import with_positions
 
-    stacked = valid.select(
+    combos = valid.select(S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO).distinct()
+    stacked = combos.select(
         F.explode(
             F.array(
                 F.struct(F.lit("profissional").alias("campo"), F.col(S.PROFISSIONAL).alias("valor")),
@@ -199,7 +205,8 @@ def section_totals(rows: DataFrame) -> DataFrame:
     when nothing is selected).
     """
     p, c = S.PROFISSIONAL, S.CLIENTE_CONCATENADO
-    grouped = rows.groupingSets([[p], [c]], p, c).agg(
+    pairs = rows.groupBy(p, c).agg(F.sum(S.HORAS).alias(S.HORAS))
+    grouped = pairs.groupingSets([[p], [c]], p, c).agg(
         F.sum(S.HORAS).alias("__sum"), F.grouping_id().alias("__gid")
     )
     per_group = grouped.select(

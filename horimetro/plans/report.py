@@ -47,12 +47,14 @@ def _ptbr_hours(c) -> F.Column:
 def report_sections(rows: DataFrame) -> DataFrame:
     """Ranked per-professional and per-client sections with shares of the largest group and totals.
 
-    One grouping-sets pass builds both sections.  The largest group and the
+    Hours are first summed per pair, then one grouping-sets pass over the
+    pairs builds both sections.  The largest group and the
     total of each section come from a two-row aggregate that is broadcast
     back.  No rows at all when nothing is selected.
     """
     p, c = S.PROFISSIONAL, S.CLIENTE_CONCATENADO
-    grouped = rows.groupingSets([[p], [c]], p, c).agg(F.sum(S.HORAS).alias("__sum"), F.grouping_id().alias("__gid"))
+    pairs = rows.groupBy(p, c).agg(F.sum(S.HORAS).alias(S.HORAS))
+    grouped = pairs.groupingSets([[p], [c]], p, c).agg(F.sum(S.HORAS).alias("__sum"), F.grouping_id().alias("__gid"))
     groups = grouped.select(
         F.when(F.col("__gid") == 0b01, F.lit("profissional")).otherwise(F.lit("cliente")).alias("secao"),
         F.when(F.col("__gid") == 0b01, F.col(p)).otherwise(F.col(c)).alias("nome"),
