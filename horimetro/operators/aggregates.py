@@ -138,22 +138,17 @@ def breakdowns(rows: DataFrame, counts: str | None = None) -> DataFrame:
         round1(F.col("__sum")).alias(HORAS),
         F.lit(None).cast("long").alias("profissionais"),
     )
-    totals = grouped.where(F.col("__gid") == 0b1111).select(
-        F.col("registros").alias("__n"), F.col("__sum").alias("__h"), F.lit(1).alias("__one")
-    )
-    # A global aggregate always yields exactly one row, even over no groups.
-    n_prof = groups.where(F.col("dimension") == "profissional").agg(F.count(F.lit(1)).alias("__p"))
-    total = (
-        n_prof.withColumn("__one", F.lit(1))
-        .join(F.broadcast(totals), "__one", "left")
-        .select(
-            F.lit("total").alias("dimension"),
-            F.lit(None).cast("string").alias("key1"),
-            F.lit(None).cast("string").alias("key2"),
-            F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("registros"),
-            round1(F.coalesce(F.col("__h"), F.lit(0.0))).alias(HORAS),
-            F.col("__p").cast("long").alias("profissionais"),
-        )
+    # One global aggregate over the grouped rows gives the total row, always
+    # exactly one row; it reads the same aggregate as the groups, so Spark
+    # reuses that exchange instead of scanning the input again.
+    is_total = F.col("__gid") == 0b1111
+    total = grouped.agg(
+        F.lit("total").alias("dimension"),
+        F.lit(None).cast("string").alias("key1"),
+        F.lit(None).cast("string").alias("key2"),
+        F.coalesce(F.sum(F.when(is_total, F.col("registros"))), F.lit(0)).cast("long").alias("registros"),
+        round1(F.coalesce(F.sum(F.when(is_total, F.col("__sum"))), F.lit(0.0))).alias(HORAS),
+        F.count_if(F.col("__gid") == 0b0111).cast("long").alias("profissionais"),
     )
     return groups.unionByName(total)
 

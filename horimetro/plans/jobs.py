@@ -42,7 +42,7 @@ from horimetro.plans import explore as E
 from horimetro.plans import ingest as I
 from horimetro.plans import report as RP
 from horimetro.sources import uploads as U
-from horimetro.sources.store import TableStore, latest_stamp
+from horimetro.sources.store import TableStore, latest_stamp, stage
 
 # Clock used by jobs that stamp a refresh, in the session's local time.
 REFRESH_CLOCK = "2026-01-31 18:05:09"
@@ -72,6 +72,16 @@ def valid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_periods(cleaned_hours(spark, data_dir))
 
 
+def valid_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid entries reduced to counts and hours per professional, client, period and area.
+
+    Written once to the shared folder, so jobs that need several views of
+    the hours (spent per pair, name lists, breakdowns) scan the facts once.
+    """
+    keys = [S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO, S.AREA]
+    return stage(A.hours_cube(valid_hours(spark, data_dir), keys), "hours-cube")
+
+
 def coerced_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.coerce_allocation_columns(read_input(spark, data_dir, S.RAW_PLAN))
 
@@ -203,7 +213,7 @@ def slice_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SEL.slice_allocation(coerced_plan(spark, data_dir), valid_hours(spark, data_dir))
+    return SEL.slice_allocation(coerced_plan(spark, data_dir), valid_cube(spark, data_dir))
 
 
 def filter_by_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +264,7 @@ def allocated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_vs_actual_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.plan_vs_actual_dashboard(coerced_plan(spark, data_dir), valid_hours(spark, data_dir))
+    return D.plan_vs_actual_dashboard(coerced_plan(spark, data_dir), valid_cube(spark, data_dir))
 
 
 def plan_vs_actual_report(spark: SparkSession, data_dir: str) -> DataFrame:
