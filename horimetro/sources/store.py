@@ -83,7 +83,7 @@ class TableStore:
         return f"{_quote(self.database)}.{_quote(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def read(self, name: str) -> DataFrame | None:
         """The whole table, or ``None`` when it was never written ("no data")."""
@@ -91,6 +91,13 @@ class TableStore:
             return None
         return self.spark.table(self.qualified(name))
 
+    def scan(self, name: str) -> DataFrame:
+        """The whole table; a table that was never written reads as no rows (and no columns)."""
+        table = self.read(name)
+        if table is None:
+            return self.spark.createDataFrame([], "")
+        return table
+
     def overwrite(
         self,
         df: DataFrame,
