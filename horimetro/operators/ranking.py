@@ -1,7 +1,10 @@
 """Positions in a total order, and the ordered views built on them.
 
-A global ``row_number()`` window moves every row into one task.  The
-positions here are computed the distributed way instead: rows are range
+A global ``row_number()`` window moves every row into one task, which is
+only acceptable for inputs known to be small: :func:`with_positions` uses it
+below the staging size threshold (see ``sources.store``), where the input's
+size estimate is an upper bound.  Above it, positions are computed the
+distributed way: rows are range
 partitioned and sorted by the order, each row's index inside its partition
 comes from ``monotonically_increasing_id``, and each partition's starting
 offset is the number of rows in the partitions before it.  The tagged rows
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from horimetro import schema as S
 from horimetro.functions import period_order_key, round1
-from horimetro.sources.store import stage
+from horimetro.sources.store import is_small, stage
 
 _PID = "__part"
 _ROW = "__row"
@@ -42,12 +45,16 @@ def with_positions(
 ) -> DataFrame:
     """Add a 1-based ``int`` position of each row in ``order``, optionally per group.
 
-    ``order`` must be a total order (end it with a unique key).  Positions
-    per group are the global position in ``(partition_by, order)`` minus the
-    group's first position.  The input is written to the shared folder once
-    (see the module notes), so call this on aggregated rows.
+    ``order`` must be a total order (end it with a unique key).  Small
+    inputs use one window; larger ones are range partitioned and written to
+    the shared folder once (see the module notes), and positions per group
+    are then the global position in ``(partition_by, order)`` minus the
+    group's first position.  Call this on aggregated rows.
     """
     spark = df.sparkSession
+    if is_small(df):
+        window = Window.partitionBy(*partition_by).orderBy(*_sort_columns(order))
+        return df.withColumn(name, F.row_number().over(window))
     keys = [F.col(c) for c in partition_by] + _sort_columns(order)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (

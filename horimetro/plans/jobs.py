@@ -42,7 +42,7 @@ from horimetro.plans import explore as E
 from horimetro.plans import ingest as I
 from horimetro.plans import report as RP
 from horimetro.sources import uploads as U
-from horimetro.sources.store import TableStore, latest_stamp, stage
+from horimetro.sources.store import TableStore, latest_stamp, stage_if_large
 
 # Clock used by jobs that stamp a refresh, in the session's local time.
 REFRESH_CLOCK = "2026-01-31 18:05:09"
@@ -75,11 +75,13 @@ def valid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid entries reduced to counts and hours per professional, client, period and area.
 
-    Written once to the shared folder, so jobs that need several views of
-    the hours (spent per pair, name lists, breakdowns) scan the facts once.
+    Jobs that need several views of the hours (spent per pair, name lists,
+    breakdowns) read it; above the staging threshold it is written once to
+    the shared folder so they scan the facts once.
     """
     keys = [S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO, S.AREA]
-    return stage(A.hours_cube(valid_hours(spark, data_dir), keys), "hours-cube")
+    valid = valid_hours(spark, data_dir)
+    return stage_if_large(A.hours_cube(valid, keys), valid, "hours-cube")
 
 
 def coerced_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,21 +440,23 @@ def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.dashboard(valid_hours(spark, data_dir), coerced_plan(spark, data_dir)).long_table()
 
 
-def _report(spark: SparkSession, data_dir: str) -> RP.Report:
+def _report(spark: SparkSession, data_dir: str, *tables: str) -> RP.Report:
     report = RP.report_tables(valid_hours(spark, data_dir), coerced_plan(spark, data_dir), REPORT_DATE)
-    return report.freeze(TableStore.fresh(spark, "report"))
+    return report.freeze(TableStore.fresh(spark, "report"), tables=tables)
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir).summary
+    """Report header for every period and professional, stored as a snapshot."""
+    return _report(spark, data_dir, "summary").summary
 
 
 def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir).sections
+    """Ranked report sections for every period and professional, stored as a snapshot."""
+    return _report(spark, data_dir, "sections").sections
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's plan statuses, with the net balance and period span of the header attached."""
-    report = _report(spark, data_dir)
+    report = _report(spark, data_dir, "summary", "sections", "statuses")
     header = report.summary.select("periodo", "saldo", "data_txt")
     return A.attach_scalars(report.statuses, header)

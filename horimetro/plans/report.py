@@ -21,7 +21,7 @@ from horimetro.operators.aggregates import attach_scalars, hours_cube, kpis, per
 from horimetro.operators.allocation import plan_vs_actual, remaining_signed, total_remaining, with_utilization
 from horimetro.operators.ranking import with_positions
 from horimetro.operators.selection import ALL, Selection, slice_report
-from horimetro.sources.store import TableStore, stage
+from horimetro.sources.store import TableStore, stage_if_large
 
 REPORT_COMPARISON_COLUMNS = (
     S.PROFISSIONAL, S.CLIENTE, S.MES_ATUAL, S.HORAS_MES, S.HORAS_ALOCADAS, S.HORAS_GASTAS, S.HORAS_RESTANTES,
@@ -122,13 +122,22 @@ class Report:
     sections: DataFrame
     statuses: DataFrame | None
 
-    def freeze(self, store: TableStore, prefix: str = "relatorio") -> Report:
-        """Store every table as a snapshot and return the stored copies."""
+    def freeze(
+        self,
+        store: TableStore,
+        prefix: str = "relatorio",
+        tables: tuple[str, ...] = ("summary", "sections", "statuses"),
+    ) -> Report:
+        """Store the report's tables as snapshots and return the stored copies.
+
+        ``tables`` names the ones to keep; the others are returned as they
+        are (lazy), so a caller that needs one table pays for one write.
+        """
         frozen = {}
         for name in ("summary", "sections", "statuses"):
             df = getattr(self, name)
-            if df is None:
-                frozen[name] = None
+            if df is None or name not in tables:
+                frozen[name] = df
                 continue
             table = f"{prefix}_{name}"
             store.overwrite(df, table, allow_empty=True)
@@ -145,12 +154,13 @@ def report_tables(
 ) -> Report:
     """Build the report for a period and professional selection.
 
-    The valid entries are reduced once to a cube of hours and counts per
-    professional, client and period, written to the shared folder; the
-    header, the sections and the plan statuses all read that cube.
+    The valid entries are reduced to a cube of hours and counts per
+    professional, client and period that the header, the sections and the
+    plan statuses all read; above the staging threshold it is written once
+    to the shared folder so the facts are scanned once.
     """
     keys = [S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO]
-    cube = stage(hours_cube(valid, keys), "report")
+    cube = stage_if_large(hours_cube(valid, keys), valid, "report")
     rows = slice_report(cube, periods, professionals)
     statuses = assignment_status(plan, rows) if plan is not None else None
     return Report(report_summary(rows, plan, report_date, counts="registros"), report_sections(rows), statuses)

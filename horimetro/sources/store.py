@@ -43,6 +43,41 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/horimetro/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Inputs below this many bytes are cheaper to read again than to stage (see
+# ``stage_if_large``); sessions can override it with this configuration key.
+STAGE_MIN_BYTES_KEY = "horimetro.stage.minInputBytes"
+STAGE_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` from file sizes, without running anything.
+
+    For scans, filters, projections and aggregates the estimate is an upper
+    bound (the input size), which is what the size checks below need.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def stage_threshold(spark: SparkSession) -> int:
+    return int(spark.conf.get(STAGE_MIN_BYTES_KEY, str(STAGE_MIN_BYTES)))
+
+
+def is_small(df: DataFrame) -> bool:
+    """True when ``df`` is estimated below the staging threshold."""
+    return estimated_bytes(df) < stage_threshold(df.sparkSession)
+
+
+def stage_if_large(df: DataFrame, source: DataFrame, label: str) -> DataFrame:
+    """Stage ``df`` (see :func:`stage`) when its ``source`` is too large to read again.
+
+    Several tables derived from one compact intermediate each re-read its
+    source unless the intermediate is written once.  For a small source that
+    re-read costs less than the write; above the threshold the write wins by
+    far, so the facts are scanned once.
+    """
+    return df if is_small(source) else stage(df, label)
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a run folder of its own under the shared folder and read it back.
 
