@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from horimetro import schema as S
 from horimetro.operators.allocation import coerce_allocation_columns
 from horimetro.operators.cleaning import clean_hours
-from horimetro.sources.store import TableStore
+from horimetro.sources.store import TableStore, spread_for_write
 from horimetro.sources.uploads import latest_upload, parse_uploads, upload_problems
 
 log = logging.getLogger(__name__)
@@ -36,10 +36,13 @@ def refresh_hours(
     label so that period selections prune whole folders.
     """
     cleaned = clean_hours(raw)
+    if raw.isEmpty():
+        raise S.EmptyInputError("no time entries to store; the stored hours were kept")
     store.overwrite(
-        cleaned,
+        spread_for_write(cleaned),
         S.HOURS_TABLE,
         required=S.HOURS_REQUIRED,
+        allow_empty=True,
         partition_by=(S.MES_ANO,) if partition_by_period else (),
     )
     store.stamp_refresh(clock)

@@ -21,7 +21,7 @@ from horimetro.operators.aggregates import attach_scalars, hours_cube, kpis, per
 from horimetro.operators.allocation import plan_vs_actual, remaining_signed, total_remaining, with_utilization
 from horimetro.operators.ranking import with_positions
 from horimetro.operators.selection import ALL, Selection, slice_report
-from horimetro.sources.store import TableStore, stage_if_large
+from horimetro.sources.store import TableStore, stage
 
 REPORT_COMPARISON_COLUMNS = (
     S.PROFISSIONAL, S.CLIENTE, S.MES_ATUAL, S.HORAS_MES, S.HORAS_ALOCADAS, S.HORAS_GASTAS, S.HORAS_RESTANTES,
@@ -154,13 +154,14 @@ def report_tables(
 ) -> Report:
     """Build the report for a period and professional selection.
 
-    The valid entries are reduced to a cube of hours and counts per
-    professional, client and period that the header, the sections and the
-    plan statuses all read; above the staging threshold it is written once
-    to the shared folder so the facts are scanned once.
+    The valid entries are reduced once to a cube of hours and counts per
+    professional, client and period, written to the shared folder; the
+    header, the sections and the plan statuses all read that cube.  A report
+    is usually frozen, i.e. its tables are written one after another, so the
+    cube is always staged: otherwise every write would scan the facts again.
     """
     keys = [S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO]
-    cube = stage_if_large(hours_cube(valid, keys), valid, "report")
+    cube = stage(hours_cube(valid, keys), "report")
     rows = slice_report(cube, periods, professionals)
     statuses = assignment_status(plan, rows) if plan is not None else None
     return Report(report_summary(rows, plan, report_date, counts="registros"), report_sections(rows), statuses)

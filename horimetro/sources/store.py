@@ -78,6 +78,16 @@ def stage_if_large(df: DataFrame, source: DataFrame, label: str) -> DataFrame:
     return df if is_small(source) else stage(df, label)
 
 
+def spread_for_write(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than there are cores over all of them before a write.
+
+    A small file read as one split would otherwise be written by one task;
+    large inputs already arrive in many splits and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a run folder of its own under the shared folder and read it back.
 
