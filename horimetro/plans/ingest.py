@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from horimetro import schema as S
+from horimetro.functions import is_valid_period
 from horimetro.operators.allocation import coerce_allocation_columns
 from horimetro.operators.cleaning import clean_hours
 from horimetro.sources.store import TableStore, spread_for_write
@@ -27,15 +29,25 @@ def refresh_hours(
     raw: DataFrame,
     clock: _dt.datetime | str,
     partition_by_period: bool = False,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Clean the worksheet time entries, replace the stored hours and stamp the refresh.
 
     Every input row is kept (repeats and malformed periods included); reports
     hide the malformed ones when they read.  The stamp is written only after
     the hours table.  ``partition_by_period`` lays the table out by period
-    label so that period selections prune whole folders.
+    label so that period selections prune whole folders.  An
+    ``observation`` collects ``carregadas`` (rows stored) and ``validas``
+    (rows passing the period check) while the table is written, without a
+    second pass over the data.
     """
     cleaned = clean_hours(raw)
+    if observation is not None:
+        cleaned = cleaned.observe(
+            observation,
+            F.count(F.lit(1)).alias("carregadas"),
+            F.count_if(is_valid_period(S.MES_ANO)).alias("validas"),
+        )
     if raw.isEmpty():
         raise S.EmptyInputError("no time entries to store; the stored hours were kept")
     store.overwrite(

@@ -181,3 +181,24 @@ def test_results_do_not_depend_on_partitioning(valid):
     a = sorted(A.hours_by(valid, S.PROFISSIONAL).collect())
     b = sorted(A.hours_by(valid.repartition(5, S.CLIENTE_CONCATENADO), S.PROFISSIONAL).collect())
     assert a == b
+
+
+def test_entries_are_rounded_before_they_are_summed(spark):
+    # Four made-up entries of a quarter hour each.
+    rows = [(None, "Ana", "Alfa", "BI", "1", "2025", "", "15", "0,25", "")] * 4
+    raw = spark.createDataFrame(rows, FX.RAW_HOURS_SCHEMA)
+    assert A.kpis(valid_periods(clean_hours(raw))).first().horas == 0.8
+
+
+def test_row_counts_include_hidden_periods(spark):
+    cleaned = clean_hours(FX.raw_hours(spark))
+    from horimetro.functions import is_valid_period
+
+    counts = A.row_counts(cleaned, is_valid_period(S.MES_ANO), F.col(S.HORAS) > 0).first()
+    assert tuple(counts) == (12, 9, 6)
+
+
+def test_explorer_filters_drop_nulls_but_constant_columns_keep_them(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, 5.0), (None, 5.0)], "x double, k double")
+    assert SEL.filter_dynamic(df, {"x": (0.0, 10.0)}).count() == 2
+    assert SEL.filter_dynamic(df, {"k": (0.0, 1.0)}).count() == 3

@@ -65,3 +65,27 @@ def test_latest_stamp_of_a_log(spark):
     )
     assert tuple(latest_stamp(log).first()) == ("2025-03-01 09:00:00", 7)
     assert latest_stamp(log.limit(0)).count() == 0
+
+
+def test_refresh_counts_rows_while_writing(spark, store):
+    from pyspark.sql import Observation
+
+    seen = Observation("refresh")
+    ingest.refresh_hours(store, FX.raw_hours(spark), "2026-01-31 18:05:09", observation=seen)
+    assert seen.get == {"carregadas": 12, "validas": 9}
+
+
+def test_frozen_report_does_not_follow_later_loads(spark, store):
+    import datetime
+
+    from horimetro.operators.allocation import coerce_allocation_columns
+    from horimetro.operators.cleaning import valid_periods
+    from horimetro.plans import report
+
+    hours = ingest.refresh_hours(store, FX.raw_hours(spark), "2026-01-31 18:05:09")
+    plan = coerce_allocation_columns(FX.raw_plan(spark))
+    frozen = report.report_tables(valid_periods(hours), plan, datetime.date(2026, 1, 31)).freeze(store)
+    before = tuple(frozen.summary.first())
+    ingest.refresh_hours(store, FX.raw_hours(spark).limit(3), "2026-02-01 00:00:00")
+    assert tuple(frozen.summary.first()) == before
+    assert before[1:4] == (9, 23.7, 4) and before[4] == 36.3
