@@ -265,39 +265,43 @@ def numeric_bounds(table: DataFrame, columns: Sequence[str] | None = None) -> Da
     )
 
 
+def text_profile(table: DataFrame) -> DataFrame:
+    """Distinct non-null values of every text column, one row per column (see :func:`profile_columns`)."""
+    spark = table.sparkSession
+    texts = text_columns(table)
+    schema = "coluna string, tipo string, valores bigint, minimo double, maximo double, constante boolean"
+    if not texts:
+        return spark.createDataFrame([], schema)
+    stacked = table.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("valor")) for c in texts])).alias("e")
+    ).select("e.coluna", "e.valor")
+    counted = stacked.where(F.col("valor").isNotNull()).distinct().groupBy("coluna").agg(
+        F.count(F.lit(1)).alias("valores")
+    )
+    names = spark.createDataFrame([(c,) for c in texts], "coluna string")
+    return names.join(F.broadcast(counted), "coluna", "left").select(
+        "coluna",
+        F.lit("texto").alias("tipo"),
+        F.coalesce(F.col("valores"), F.lit(0)).cast("long").alias("valores"),
+        F.lit(None).cast("double").alias("minimo"),
+        F.lit(None).cast("double").alias("maximo"),
+        F.lit(None).cast("boolean").alias("constante"),
+    )
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
     """Explorer profile: distinct count of each text column, range and constancy of numeric ones.
 
     Distinct counts are exact.  Text columns are stacked into (column,
     value) pairs and de-duplicated with a partial aggregation before the
     shuffle, so one pass handles every column and a column with a dominant
-    value does not concentrate in one task.
+    value does not concentrate in one task.  The broadcast side of the
+    final join is one row per text column.
     """
-    spark = table.sparkSession
-    texts = text_columns(table)
     nums = numeric_columns(table)
-    parts: list[DataFrame] = []
-    if texts:
-        stacked = table.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("valor")) for c in texts])
-            ).alias("e")
-        ).select("e.coluna", "e.valor")
-        distinct = stacked.where(F.col("valor").isNotNull()).distinct()
-        counted = distinct.groupBy("coluna").agg(F.count(F.lit(1)).alias("valores"))
-        names = spark.createDataFrame([(c,) for c in texts], "coluna string")
-        parts.append(
-            names.join(F.broadcast(counted), "coluna", "left").select(
-                "coluna",
-                F.lit("texto").alias("tipo"),
-                F.coalesce(F.col("valores"), F.lit(0)).cast("long").alias("valores"),
-                F.lit(None).cast("double").alias("minimo"),
-                F.lit(None).cast("double").alias("maximo"),
-                F.lit(None).cast("boolean").alias("constante"),
-            )
-        )
+    profile = text_profile(table)
     if nums:
-        parts.append(
+        profile = profile.unionByName(
             numeric_bounds(table, nums).select(
                 "coluna",
                 F.lit("numero").alias("tipo"),
@@ -307,14 +311,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
                 "constante",
             )
         )
-    if not parts:
-        return spark.createDataFrame(
-            [], "coluna string, tipo string, valores bigint, minimo double, maximo double, constante boolean"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return profile
 
 
 def approx_distinct_professionals(rows: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -113,11 +113,18 @@ def constant_numeric_columns(table: DataFrame, columns: Sequence[str]) -> set[st
     return constant
 
 
-def dynamic_predicate(table: DataFrame, filters: Mapping[str, object]) -> Column:
-    """The explorer's filter as one boolean column (see :func:`filter_dynamic`)."""
+def dynamic_predicate(
+    table: DataFrame, filters: Mapping[str, object], constant: set[str] | None = None
+) -> Column:
+    """The explorer's filter as one boolean column (see :func:`filter_dynamic`).
+
+    ``constant`` names the numeric columns known to be constant; when it is
+    not given, it is computed from the table in one aggregation.
+    """
     types = {f.name: f.dataType for f in table.schema.fields}
     numeric = [c for c in filters if isinstance(types.get(c), T.NumericType)]
-    constant = constant_numeric_columns(table, numeric)
+    if constant is None:
+        constant = constant_numeric_columns(table, numeric)
     predicates: list[Column] = []
     for column, spec in filters.items():
         if column not in types:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from horimetro.operators.aggregates import profile_columns
+from horimetro.operators.aggregates import numeric_bounds, text_profile
 from horimetro.operators.selection import dynamic_predicate
 
 
@@ -23,9 +23,20 @@ def explore(table: DataFrame, filters: Mapping[str, object] | None = None) -> Ex
     """Profile ``table`` (unfiltered), apply ``filters`` and count total and kept rows.
 
     Filter domains and constancy always come from the unfiltered table, so
-    filters never cascade.  The counts come from one scan using conditional
-    counting rather than two separate counts.
+    filters never cascade.  Numeric bounds are computed once and serve both
+    the filters and the profile; the counts come from one scan with
+    conditional counting.
     """
-    predicate = dynamic_predicate(table, dict(filters or {}))
+    spark = table.sparkSession
+    # One row per numeric column: small enough to bring to the driver, and it
+    # serves both the constancy test of the filters and the profile.
+    bounds = numeric_bounds(table).collect()
+    constant = {r.coluna for r in bounds if r.constante}
+    predicate = dynamic_predicate(table, dict(filters or {}), constant)
     counts = table.agg(F.count(F.lit(1)).alias("linhas"), F.count_if(predicate).alias("filtradas"))
-    return Exploration(profile_columns(table), table.where(predicate), counts)
+    numeric_profile = spark.createDataFrame(
+        [(r.coluna, "numero", None, r.minimo, r.maximo, r.constante) for r in bounds],
+        "coluna string, tipo string, valores bigint, minimo double, maximo double, constante boolean",
+    )
+    profile = text_profile(table).unionByName(numeric_profile)
+    return Exploration(profile, table.where(predicate), counts)
