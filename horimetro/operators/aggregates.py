@@ -314,6 +314,41 @@ def profile_columns(table: DataFrame) -> DataFrame:
     return profile
 
 
+# A work-day cell is a date only when it has the shape dd/mm/yyyy.
+WORK_DAY_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
+def late_submissions(rows: DataFrame, max_days: int = 7) -> DataFrame:
+    """Entries submitted more than ``max_days`` after their work day, per professional and period.
+
+    Only entries with a submission timestamp and a work day of the form
+    dd/mm/yyyy count (``registros``).  ``atrasados`` are those whose UTC
+    submission day is more than ``max_days`` after the work day, with their
+    hours (``horas_atrasadas``) and the longest delay in days
+    (``atraso_maximo``, null when none).  One partial-plus-final aggregation.
+    """
+    day = F.when(F.col(S.DATA).rlike(WORK_DAY_PATTERN), F.try_to_date(S.DATA, "dd/MM/yyyy"))
+    dated = rows.where(F.col(S.CARIMBO).isNotNull()).select(
+        S.PROFISSIONAL,
+        S.MES_ANO,
+        S.HORAS,
+        F.datediff(utc_day(S.CARIMBO), day).alias("__delay"),
+    ).where(F.col("__delay").isNotNull())
+    late = F.col("__delay") > max_days
+    return dated.groupBy(S.PROFISSIONAL, S.MES_ANO).agg(
+        F.count(F.lit(1)).alias("registros"),
+        F.count_if(late).alias("atrasados"),
+        round1(F.coalesce(F.sum(F.when(late, F.col(S.HORAS))), F.lit(0.0))).alias("horas_atrasadas"),
+        F.max(F.when(late, F.col("__delay"))).alias("atraso_maximo"),
+    )
+
+
 def approx_distinct_professionals(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """One row: HyperLogLog++ estimate of distinct professionals (0 without rows).
 

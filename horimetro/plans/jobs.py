@@ -148,6 +148,11 @@ def section_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.section_totals(valid_hours(spark, data_dir))
 
 
+def late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per professional and period: entries submitted more than a week after their work day."""
+    return A.late_submissions(valid_hours(spark, data_dir))
+
+
 def approx_distinct_professionals(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_distinct_professionals(valid_hours(spark, data_dir))
 

@@ -202,3 +202,20 @@ def test_explorer_filters_drop_nulls_but_constant_columns_keep_them(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, 5.0), (None, 5.0)], "x double, k double")
     assert SEL.filter_dynamic(df, {"x": (0.0, 10.0)}).count() == 2
     assert SEL.filter_dynamic(df, {"k": (0.0, 1.0)}).count() == 3
+
+
+def test_late_submissions_count_delays_in_utc_days(spark):
+    import datetime
+
+    utc = datetime.timezone.utc
+    # Made-up entries: on time, exactly 7 days late, 8 days late, a malformed day, no timestamp.
+    rows = [
+        (datetime.datetime(2025, 3, 3, 23, 30, tzinfo=utc), "Ana", "Alfa", "BI", "3", "2025", "03/03/2025", "60", "1", ""),
+        (datetime.datetime(2025, 3, 10, 1, 0, tzinfo=utc), "Ana", "Alfa", "BI", "3", "2025", "03/03/2025", "60", "2", ""),
+        (datetime.datetime(2025, 3, 11, 0, 0, tzinfo=utc), "Ana", "Alfa", "BI", "3", "2025", "03/03/2025", "60", "1,5", ""),
+        (datetime.datetime(2025, 4, 30, 0, 0, tzinfo=utc), "Ana", "Alfa", "BI", "3", "2025", "3/3/2025", "60", "4", ""),
+        (None, "Ana", "Alfa", "BI", "3", "2025", "01/03/2025", "60", "4", ""),
+    ]
+    raw = spark.createDataFrame(rows, FX.RAW_HOURS_SCHEMA)
+    out = A.late_submissions(valid_periods(clean_hours(raw))).collect()
+    assert [tuple(r) for r in out] == [("Ana", "03/2025", 3, 1, 1.5, 8)]
