@@ -65,11 +65,12 @@ def load_allocation(store: TableStore, cells: DataFrame) -> DataFrame:
     """Coerce the staffing-plan cells to numbers and replace the stored plan.
 
     The plan must carry ``profissional``, ``cliente``, ``mes_atual`` and
-    ``horas_mes``; otherwise the job fails and the old plan stays.  Plan
+    ``horas_mes``; otherwise the job fails and the old plan stays.  A plan
+    with the right header and no lines is stored as an empty plan.  Plan
     loads write no refresh stamp.
     """
     S.require_columns(cells, S.PLAN_REQUIRED, "staffing plan")
-    store.overwrite(coerce_allocation_columns(cells), S.PLAN_TABLE, required=S.PLAN_REQUIRED)
+    store.overwrite(coerce_allocation_columns(cells), S.PLAN_TABLE, required=S.PLAN_REQUIRED, allow_empty=True)
     return store.read(S.PLAN_TABLE)
 
 
@@ -100,7 +101,7 @@ def load_allocation_upload(store: TableStore, lines: DataFrame) -> DataFrame:
     except RejectedUpload as err:
         log.warning("plan upload rejected: %s", err)
         return store.spark.createDataFrame([], coerce_allocation_columns_schema())
-    store.overwrite(plan, S.PLAN_TABLE, required=S.PLAN_REQUIRED)
+    store.overwrite(plan, S.PLAN_TABLE, required=S.PLAN_REQUIRED, allow_empty=True)
     return store.read(S.PLAN_TABLE)
 
 

@@ -126,3 +126,10 @@ def test_latest_upload_is_loaded_or_rejected(spark):
     with pytest.raises(ingest.RejectedUpload):
         ingest.parse_latest_upload(rejected)
     assert U.latest_upload(rejected).select(F.max("arquivo_id")).first()[0] == 10
+
+
+def test_header_only_upload_stores_an_empty_plan(spark):
+    store = TableStore.fresh(spark, "test-upload-empty")
+    lines = spark.createDataFrame([(1, 1, "PROFISSIONAL;CLIENTE;MES_ATUAL;HORAS_MES"), (1, 2, "")], LINES_SCHEMA)
+    assert ingest.load_allocation_upload(store, lines).count() == 0
+    assert store.read(S.PLAN_TABLE).columns == list(S.PLAN_COLUMNS)
