@@ -57,6 +57,7 @@ DYNAMIC_FILTERS = {
     S.HORAS: (0.5, 8.0),
     S.MINUTO: (30.0, 480.0),
 }
+PLAN_FILTERS = {S.MES_ATUAL: (0.0, 100.0)}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -252,9 +253,15 @@ def explore_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explorer over the stored hours: column profile with total and kept row counts."""
-    found = E.explore(cleaned_hours(spark, data_dir), DYNAMIC_FILTERS)
-    return A.attach_scalars(found.profile, found.counts)
+    """Explorer over the stored hours and the stored plan: column profiles with total and kept rows."""
+    parts = []
+    for name, table, filters in (
+        ("horas", cleaned_hours(spark, data_dir), DYNAMIC_FILTERS),
+        ("alocacao", coerced_plan(spark, data_dir), PLAN_FILTERS),
+    ):
+        found = E.explore(table, filters)
+        parts.append(A.attach_scalars(found.profile, found.counts).select(F.lit(name).alias("tabela"), "*"))
+    return parts[0].unionByName(parts[1])
 
 
 # --- Plan versus actual --------------------------------------------------------------------
