@@ -19,7 +19,7 @@ from horimetro.functions import is_valid_period
 from horimetro.operators.allocation import coerce_allocation_columns
 from horimetro.operators.cleaning import clean_hours
 from horimetro.sources.store import TableStore, spread_for_write
-from horimetro.sources.uploads import latest_upload, parse_uploads, upload_problems
+from horimetro.sources.uploads import coerce_upload, latest_upload, parse_uploads, upload_problems
 
 log = logging.getLogger(__name__)
 
@@ -79,14 +79,18 @@ class RejectedUpload(ValueError):
 
 
 def parse_latest_upload(lines: DataFrame) -> DataFrame:
-    """Coerced plan rows of the latest upload; raises :class:`RejectedUpload` when it is unusable."""
+    """Coerced plan rows of the latest upload; raises :class:`RejectedUpload` when it is unusable.
+
+    Known numeric columns the file does not have stay null; present ones are
+    coerced like a stored plan.
+    """
     latest = latest_upload(lines)
     problems = upload_problems(latest, required=S.PLAN_REQUIRED).collect()
     if problems:
         reasons = "; ".join(f"arquivo {r['arquivo_id']}: {r['motivo']}" for r in problems)
         raise RejectedUpload(reasons)
-    parsed = parse_uploads(latest).drop("arquivo_id", "linha")
-    return coerce_allocation_columns(parsed)
+    parsed = parse_uploads(latest, keep_header=True).drop("arquivo_id", "linha")
+    return coerce_upload(parsed)
 
 
 def load_allocation_upload(store: TableStore, lines: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from horimetro import schema as S
+from horimetro.functions import parse_number
 
 # Candidate delimiters in tie-break order: comma, semicolon, tab, pipe.
 DELIMITERS = (",", ";", "\t", "|")
@@ -123,11 +124,15 @@ def upload_problems(lines: DataFrame, required: tuple[str, ...] = ()) -> DataFra
     return status.select(ARQUIVO_ID, F.concat_ws("; ", *reasons).alias("motivo")).where(F.col("motivo") != "")
 
 
-def parse_uploads(lines: DataFrame, columns: tuple[str, ...] = S.PLAN_COLUMNS) -> DataFrame:
+def parse_uploads(
+    lines: DataFrame, columns: tuple[str, ...] = S.PLAN_COLUMNS, keep_header: bool = False
+) -> DataFrame:
     """Text cells of every readable upload: ``arquivo_id``, ``linha`` and the named columns.
 
     Each output column takes the cell under the header of the same name
     (case aside); absent columns are null and unknown ones are dropped.
+    ``keep_header`` adds the file's lower-cased header names as
+    ``cabecalho``, so later steps can tell an absent column from an empty cell.
     """
     heads = headers(lines)
     cells = _data_cells(lines, heads)
@@ -140,7 +145,29 @@ def parse_uploads(lines: DataFrame, columns: tuple[str, ...] = S.PLAN_COLUMNS) -
         ).alias(name)
         for name in columns
     ]
-    return readable.select(ARQUIVO_ID, LINHA, *picked)
+    extra = ["cabecalho"] if keep_header else []
+    return readable.select(ARQUIVO_ID, LINHA, *picked, *extra)
+
+
+def coerce_upload(parsed: DataFrame) -> DataFrame:
+    """Parse the known numeric plan columns of uploaded cells; columns the file lacks stay null.
+
+    A column present in the file's header is coerced like a stored plan
+    (cells that are not plain numbers, empty ones included, become 0); a
+    column the header does not name stays null.  Needs ``cabecalho`` (see
+    :func:`parse_uploads`).
+    """
+    numeric = set(S.PLAN_NUMERIC_COLUMNS)
+    cols = []
+    for c in parsed.columns:
+        if c == "cabecalho":
+            continue
+        if c in numeric:
+            present = F.array_contains(F.col("cabecalho"), c)
+            cols.append(F.when(present, parse_number(c)).otherwise(F.lit(None).cast("double")).alias(c))
+        else:
+            cols.append(F.col(c))
+    return parsed.select(cols)
 
 
 def latest_upload(lines: DataFrame) -> DataFrame:

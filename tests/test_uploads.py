@@ -118,7 +118,8 @@ def test_latest_upload_is_loaded_or_rejected(spark):
     store = TableStore.fresh(spark, "test-upload")
     good = spark.createDataFrame(HAND_MADE[:4] + [(9, 1, "PROFISSIONAL,CLIENTE,MES_ATUAL,HORAS_MES"), (9, 2, "Ana,Alfa,50,160")], LINES_SCHEMA)
     plan = ingest.load_allocation_upload(store, good).collect()
-    assert [(r.profissional, r.cliente, r.mes_atual, r.horas_mes, r.horas_totais) for r in plan] == [("Ana", "Alfa", 50.0, 160.0, 0.0)]
+    # The file has no HORAS_TOTAIS column, so that value stays null rather than 0.
+    assert [(r.profissional, r.cliente, r.mes_atual, r.horas_mes, r.horas_totais) for r in plan] == [("Ana", "Alfa", 50.0, 160.0, None)]
     rejected = spark.createDataFrame(HAND_MADE + [(10, 1, "PROFISSIONAL|CLIENTE|MES_ATUAL|HORAS_MES"), (10, 2, "a|b|1|2|3")], LINES_SCHEMA)
     assert ingest.load_allocation_upload(store, rejected).count() == 0
     kept = store.read(S.PLAN_TABLE).collect()
@@ -133,3 +134,13 @@ def test_header_only_upload_stores_an_empty_plan(spark):
     lines = spark.createDataFrame([(1, 1, "PROFISSIONAL;CLIENTE;MES_ATUAL;HORAS_MES"), (1, 2, "")], LINES_SCHEMA)
     assert ingest.load_allocation_upload(store, lines).count() == 0
     assert store.read(S.PLAN_TABLE).columns == list(S.PLAN_COLUMNS)
+
+
+def test_upload_coercion_keeps_absent_columns_null(spark):
+    lines = spark.createDataFrame(
+        [(7, 1, "PROFISSIONAL;CLIENTE;MES_ATUAL;HORAS_MES;HORAS_TOTAIS"), (7, 2, "Ana;Alfa;50%;;12,5")], LINES_SCHEMA
+    )
+    row = ingest.parse_latest_upload(lines).first()
+    # Present columns are coerced (bad or empty cells become 0); absent ones stay null.
+    assert (row.mes_atual, row.horas_mes, row.horas_totais) == (0.0, 0.0, 0.0)
+    assert (row.mes_anterior, row.proximo_mes, row.observacao) == (None, None, None)
