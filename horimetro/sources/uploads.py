@@ -180,3 +180,26 @@ def latest_upload(lines: DataFrame) -> DataFrame:
     if latest is None:
         return lines.where(F.lit(False))
     return lines.where(F.col(ARQUIVO_ID) == F.lit(latest))
+
+
+def pick_delimiter(header: str) -> str:
+    """The candidate delimiter occurring most often in a header line (ties: candidate order)."""
+    counts = [header.count(d) for d in DELIMITERS]
+    return DELIMITERS[counts.index(max(counts))]
+
+
+def read_plan_csv(spark, path: str) -> DataFrame:
+    """Read one plan CSV file, guessing its delimiter from its first line.
+
+    Only the first line reaches the driver (to pick the delimiter); the file
+    itself is read by Spark's CSV reader as text cells, with doubled quotes
+    unescaped, a leading byte-order mark dropped and empty fields as null.
+    Header names are lower-cased.  The reader fails on a line with more cells
+    than the header, so a caller can reject such a file before storing it.
+    """
+    first = spark.read.text(path).first()
+    header = (first[0] if first is not None else "").lstrip("\ufeff").rstrip("\r")
+    raw = spark.read.csv(
+        path, sep=pick_delimiter(header), header=True, escape='"', mode="FAILFAST", inferSchema=False
+    )
+    return raw.select([F.col(f"`{c}`").alias(c.lower()) for c in raw.columns])
