@@ -21,6 +21,23 @@ ADAPTIVE_SETTINGS = {
 }
 
 
+# Running totals keep one state row per key for as long as the stream runs;
+# RocksDB keeps that state on local disk instead of the executor heap, and
+# changelog checkpointing uploads only what changed in each batch.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def tune_streaming(spark: SparkSession) -> None:
+    """Apply the state-store settings for the streaming jobs; call it before starting them."""
+    for key, value in STREAMING_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def shuffle_partitions_for(input_bytes: int, cores: int, partition_bytes: int = PARTITION_BYTES) -> int:
     """Shuffle partitions for an input of ``input_bytes``: about one per ``partition_bytes``,
     never fewer than twice the cores, so every core has work and no partition outgrows memory."""
