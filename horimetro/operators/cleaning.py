@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from horimetro import schema as S
 from horimetro.functions import (
@@ -29,7 +30,7 @@ def sheet_grid(raw: DataFrame) -> DataFrame:
     value of its own rather than a missing one.  Non-text columns (the
     submission timestamp) pass unchanged.
     """
-    text_cols = {f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"}
+    text_cols = {f.name for f in raw.schema.fields if isinstance(f.dataType, T.StringType)}
     return raw.select(
         [F.coalesce(F.col(c), F.lit("")).alias(c) if c in text_cols else F.col(c) for c in raw.columns]
     )
