@@ -21,7 +21,14 @@ def pivot_matrix(pairs: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> Data
     the data, reaches the driver to name the columns; beyond ``max_columns``
     clients a wide table is not a sensible shape and the long per-pair table
     should be used instead, so the call fails rather than truncating.
+
+    Spark resolves column names without regard to case, so clients that
+    differ only in case would clash as pivot columns.  The pivot therefore
+    runs on each client's position in the sorted list (a name table of at
+    most ``max_columns`` rows, broadcast), and the columns get the client
+    names only at the end, by position.
     """
+    spark = pairs.sparkSession
     clients = (
         pairs.select(S.CLIENTE_CONCATENADO)
         .where(F.col(S.CLIENTE_CONCATENADO).isNotNull())
@@ -34,13 +41,19 @@ def pivot_matrix(pairs: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> Data
         raise ValueError(
             f"more than {max_columns} clients; use the long per-pair table instead of a matrix"
         )
+    if not names:
+        return pairs.where(F.col(S.PROFISSIONAL).isNotNull()).select(S.PROFISSIONAL).distinct()
+    index = spark.createDataFrame(list(enumerate(names)), f"__idx int, {S.CLIENTE_CONCATENADO} string")
+    positions = list(range(len(names)))
     wide = (
         pairs.where(F.col(S.PROFISSIONAL).isNotNull())
+        .join(F.broadcast(index), S.CLIENTE_CONCATENADO)
         .groupBy(S.PROFISSIONAL)
-        .pivot(S.CLIENTE_CONCATENADO, names)
+        .pivot("__idx", positions)
         .agg(F.first("horas"))
     )
-    return wide.fillna(0.0, subset=names) if names else wide
+    filled = wide.fillna(0.0, subset=[str(i) for i in positions])
+    return filled.toDF(S.PROFISSIONAL, *names)
 
 
 def unpivot_positive(pairs: DataFrame) -> DataFrame:

@@ -219,3 +219,14 @@ def test_late_submissions_count_delays_in_utc_days(spark):
     raw = spark.createDataFrame(rows, FX.RAW_HOURS_SCHEMA)
     out = A.late_submissions(valid_periods(clean_hours(raw))).collect()
     assert [tuple(r) for r in out] == [("Ana", "03/2025", 3, 1, 1.5, 8)]
+
+
+def test_matrix_keeps_clients_that_differ_only_in_case(spark):
+    # Made-up pairs whose client names differ only in case and in a trailing space.
+    pairs = spark.createDataFrame(
+        [("Ana", "Alfa", 1.0), ("Ana", "ALFA", 2.0), ("Bia", "Alfa ", 3.0)],
+        "profissional string, cliente_concatenado string, horas double",
+    )
+    wide = RS.pivot_matrix(pairs)
+    assert wide.columns == ["profissional", "ALFA", "Alfa", "Alfa "]
+    assert sorted(tuple(r) for r in wide.collect()) == [("Ana", 2.0, 1.0, 0.0), ("Bia", 0.0, 0.0, 3.0)]
