@@ -193,7 +193,8 @@ class TableStore:
         if isinstance(clock, _dt.datetime):
             clock = clock.strftime("%Y-%m-%d %H:%M:%S.%f")
         stamp = self.spark.range(1).select(F.to_timestamp(F.lit(clock)).alias("updated_at"))
-        self.overwrite(stamp, S.STAMP_TABLE)
+        # Exactly one row by construction, so no emptiness check (and no extra job) is needed.
+        self.overwrite(stamp, S.STAMP_TABLE, allow_empty=True)
         stored = self.read(S.STAMP_TABLE)
         return stored.select("updated_at", format_stamp("updated_at").alias("updated_at_txt"))
 
