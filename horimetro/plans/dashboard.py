@@ -19,7 +19,8 @@ from horimetro.operators.allocation import comparison_table, plan_vs_actual, rem
 from horimetro.operators.ranking import order_by_stack_total
 from horimetro.operators.reshape import unpivot_spent_remaining
 from horimetro.operators.selection import ALL, Selection, slice_allocation, slice_dashboard
-from horimetro.sources.store import stage_if_large
+from horimetro.operators.cleaning import valid_periods
+from horimetro.sources.store import TableStore, stage_if_large
 
 COMPARISON_COLUMNS = (
     S.PROFISSIONAL, S.CLIENTE, S.MES_ATUAL, S.HORAS_MES, S.HORAS_ALOCADAS, S.HORAS_GASTAS, S.HORAS_RESTANTES,
@@ -111,3 +112,21 @@ def dashboard(
         stacked = unpivot_spent_remaining(comparison)
         order = order_by_stack_total(stacked)
     return Dashboard(details, breakdowns(selected, counts="registros"), comparison, table, stacked, order)
+
+
+def dashboard_from_store(
+    store: TableStore,
+    professionals: Selection = ALL,
+    clients: Selection = ALL,
+    periods: Selection = ALL,
+) -> Dashboard | None:
+    """The dashboard over the stored tables; ``None`` when no hours are stored yet.
+
+    Reads the stored hours (valid periods only) and, when a plan is stored,
+    adds the comparison.  On a table stored by period, the period check and
+    the period selection prune whole folders.
+    """
+    hours = store.read(S.HOURS_TABLE)
+    if hours is None:
+        return None
+    return dashboard(valid_periods(hours), store.read(S.PLAN_TABLE), professionals, clients, periods)

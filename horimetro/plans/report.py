@@ -20,6 +20,7 @@ from horimetro.functions import format_count, format_ptbr, format_report_date, r
 from horimetro.operators.aggregates import attach_scalars, hours_cube, kpis, period_span
 from horimetro.operators.allocation import plan_vs_actual, remaining_signed, total_remaining, with_utilization
 from horimetro.operators.ranking import with_positions
+from horimetro.operators.cleaning import valid_periods
 from horimetro.operators.selection import ALL, Selection, slice_report
 from horimetro.sources.store import TableStore, stage
 
@@ -165,3 +166,16 @@ def report_tables(
     rows = slice_report(cube, periods, professionals)
     statuses = assignment_status(plan, rows) if plan is not None else None
     return Report(report_summary(rows, plan, report_date, counts="registros"), report_sections(rows), statuses)
+
+
+def report_from_store(
+    store: TableStore,
+    report_date: _dt.date,
+    periods: Selection = ALL,
+    professionals: Selection = ALL,
+) -> Report | None:
+    """The report over the stored tables; ``None`` when no hours are stored yet."""
+    hours = store.read(S.HOURS_TABLE)
+    if hours is None:
+        return None
+    return report_tables(valid_periods(hours), store.read(S.PLAN_TABLE), report_date, periods, professionals)

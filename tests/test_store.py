@@ -89,3 +89,29 @@ def test_frozen_report_does_not_follow_later_loads(spark, store):
     ingest.refresh_hours(store, FX.raw_hours(spark).limit(3), "2026-02-01 00:00:00")
     assert tuple(frozen.summary.first()) == before
     assert before[1:4] == (9, 23.7, 4) and before[4] == 36.3
+
+
+def test_dashboard_and_report_from_the_store(spark, store):
+    import datetime
+
+    from horimetro.operators.allocation import coerce_allocation_columns
+    from horimetro.operators.cleaning import clean_hours, valid_periods
+    from horimetro.plans import dashboard, report
+
+    assert dashboard.dashboard_from_store(store) is None
+    ingest.refresh_hours(store, FX.raw_hours(spark), "2026-01-31 18:05:09", partition_by_period=True)
+    without_plan = dashboard.dashboard_from_store(store)
+    assert without_plan.comparison is None
+    ingest.load_allocation(store, FX.raw_plan(spark))
+    stored = dashboard.dashboard_from_store(store, periods=["03/2025", "02/2025"])
+    direct = dashboard.dashboard(
+        valid_periods(clean_hours(FX.raw_hours(spark))), coerce_allocation_columns(FX.raw_plan(spark)),
+        periods=["03/2025", "02/2025"],
+    )
+    def rows(df):
+        return sorted(tuple((x is None, x) for x in r) for r in df.collect())
+
+    assert rows(stored.long_table()) == rows(direct.long_table())
+    day = datetime.date(2026, 1, 31)
+    from_store = report.report_from_store(store, day)
+    assert tuple(from_store.summary.first())[1:5] == (9, 23.7, 4, 36.3)
