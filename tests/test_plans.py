@@ -1,5 +1,7 @@
 """Physical plans: built-in functions only, pushdown into Parquet, one scan where one is enough."""
 
+import os
+
 import pytest
 
 from horimetro import schema as S
@@ -56,3 +58,23 @@ def test_selections_reach_the_stored_table_scan(spark, sf001):
 def test_shuffle_partitions_grow_with_input():
     assert shuffle_partitions_for(0, 8) == 16
     assert shuffle_partitions_for(100 * 2**40, 8) == 100 * 2**40 // (128 * 2**20)
+
+
+def test_tune_sizes_partitions_from_the_input(spark, sf001):
+    from horimetro.session import ADAPTIVE_SETTINGS, input_bytes, tune
+
+    keys = list(ADAPTIVE_SETTINGS) + ["spark.sql.shuffle.partitions"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        path = f"{sf001}/lancamentos.parquet"
+        assert input_bytes(spark, path) == os.path.getsize(path)
+        parts = tune(spark, path)
+        assert parts == 2 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(parts)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
