@@ -9,18 +9,20 @@ from horimetro import schema as S
 from horimetro.functions import round1
 from horimetro.operators.allocation import comparison_label
 
-# Spark's own ceiling on pivot columns (spark.sql.pivotMaxValues).
+# Spark's own ceiling on pivot columns, used when the session does not set
+# spark.sql.pivotMaxValues.
 MAX_PIVOT_COLUMNS = 10_000
 
 
-def pivot_matrix(pairs: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def pivot_matrix(pairs: DataFrame, max_columns: int | None = None) -> DataFrame:
     """One row per professional, one column per client, missing pairs as 0.0.
 
     ``pairs`` is the per-pair breakdown (one row per professional and
     client).  The client list is computed by Spark and only that list, not
     the data, reaches the driver to name the columns; beyond ``max_columns``
-    clients a wide table is not a sensible shape and the long per-pair table
-    should be used instead, so the call fails rather than truncating.
+    clients (by default the session's ``spark.sql.pivotMaxValues``) a wide
+    table is not a sensible shape and the long per-pair table should be used
+    instead, so the call fails rather than truncating.
 
     Spark resolves column names without regard to case, so clients that
     differ only in case would clash as pivot columns.  The pivot therefore
@@ -29,6 +31,8 @@ def pivot_matrix(pairs: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> Data
     names only at the end, by position.
     """
     spark = pairs.sparkSession
+    if max_columns is None:
+        max_columns = int(spark.conf.get("spark.sql.pivotMaxValues", str(MAX_PIVOT_COLUMNS)))
     clients = (
         pairs.select(S.CLIENTE_CONCATENADO)
         .where(F.col(S.CLIENTE_CONCATENADO).isNotNull())

@@ -230,3 +230,12 @@ def test_matrix_keeps_clients_that_differ_only_in_case(spark):
     wide = RS.pivot_matrix(pairs)
     assert wide.columns == ["profissional", "ALFA", "Alfa", "Alfa "]
     assert sorted(tuple(r) for r in wide.collect()) == [("Ana", 2.0, 1.0, 0.0), ("Bia", 0.0, 0.0, 3.0)]
+
+
+def test_matrix_refuses_more_clients_than_allowed(spark):
+    pairs = spark.createDataFrame(
+        [("Ana", f"C{i}", 1.0) for i in range(5)], "profissional string, cliente_concatenado string, horas double"
+    )
+    with pytest.raises(ValueError):
+        RS.pivot_matrix(pairs, max_columns=4)
+    assert len(RS.pivot_matrix(pairs).columns) == 6
