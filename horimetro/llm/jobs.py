@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horimetro.llm import batching, exact_search, language, neighbours, pages, sharding, tokens
+from horimetro.llm import batching, exact_search, language, neighbours, pages, sharding, similar, tokens
 from horimetro.llm.vectors import usable
 
 SHARDS = 40
@@ -101,4 +101,5 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Near-duplicate group of every document at 75 percent of shared five-word n-grams."""
+    return similar.similar_groups(read_documents(spark, data_dir), "doc_id")
