@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horimetro.llm import batching, exact_search, language, neighbours, pages, sharding, similar, tokens
+from horimetro.llm import batching, exact_search, language, neighbours, pages, repeats, sharding, similar, tokens
 from horimetro.llm.vectors import usable
 
 SHARDS = 40
@@ -97,7 +97,9 @@ def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """What stays of every document without the strings that earlier documents have."""
+    docs = repeats.without_repeats(read_documents(spark, data_dir).select("doc_id", "text"), "doc_id")
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
