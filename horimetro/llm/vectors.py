@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most rows of one block of vectors or queries.
-BLOCK_ROWS = 32_768
+# Usual rows of one block of vectors and of queries, whatever the number of tasks.
+BLOCK_ROWS, QUERY_ROWS = 8_192, 32_768
 
 
 class BlockIndex(Protocol):
@@ -55,10 +55,8 @@ def search(
     Both tables have ``id`` and ``vector``.  ``build(ids, matrix)`` indexes one block.
     Equal scores rank by the smaller id.
     """
-    spark = vectors.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(tasks, -(-vectors.count() // BLOCK_ROWS))
-    chunks = max(1, -(-queries.count() // BLOCK_ROWS))
+    blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
+    chunks = max(1, -(-queries.count() // QUERY_ROWS))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     chunk = F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
