@@ -10,6 +10,7 @@ so a large group of near copies costs few comparisons and never all its pairs.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from horimetro.llm.hashing import blocks, mix, shingle_sets, text_buffers
 from horimetro.sources.store import stage
 
 # Texts are counted in portions of at most so many bytes and rows.
-PORTION_BYTES, PORTION_ROWS = 1 << 24, 50_000
+PORTION_BYTES, PORTION_ROWS = 1 << 23, 50_000
 # Most n-grams that one side of a comparison task holds; larger groups are dealt over more tasks.
 BLOCK_GRAMS = 1 << 20
 _PARTS = 32
@@ -33,13 +34,14 @@ _POSTED = "target int, portion long, ids binary, owners binary, sizes binary, gr
 def pack(grams: np.ndarray, *more: np.ndarray) -> bytes:
     """Ascending 48-bit values as differences, byte by byte, so that the empty high bytes compress."""
     steps = np.diff(grams, prepend=np.uint64(0))
-    return b"".join(a.view(np.uint8).reshape(len(a), -1).T.tobytes() for a in (steps, *more))
+    return pa.compress(b"".join(a.view(np.uint8).reshape(len(a), -1).T.tobytes() for a in (steps, *more)), "zstd", asbytes=True) + struct.pack("<Q", len(grams))
 
 
 def unpack(data: bytes, *types: type) -> list[np.ndarray]:
     """The arrays that :func:`pack` was given; ``types`` are those after the first."""
     widths = [8, *(np.dtype(t).itemsize for t in types)]
-    n, at, out = len(data) // sum(widths), 0, []
+    n, at, out = struct.unpack("<Q", data[-8:])[0], 0, []
+    data = pa.decompress(data[:-8], n * sum(widths), "zstd", asbytes=True)
     for width, kind in zip(widths, (np.uint64, *types), strict=True):
         planes = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n)
         out.append(np.ascontiguousarray(planes.T).view(kind).ravel())
@@ -237,12 +239,11 @@ def similar_groups(docs: DataFrame, id_column: str, text: str = "text", words: i
         "s1": F.when(whole, F.xxhash64(F.array_sort("grams"))).otherwise(F.col("id")),
         "s2": F.when(whole, F.hash(F.array_sort("grams"))).otherwise(F.lit(1 << 40)),
     }
-    sets = found.where("grams is not null").withColumns(keys)
-    first = stage(sets.groupBy("s1", "s2").agg(F.min("id").alias("first")), "equal-sets")
-    copies = sets.join(first, ["s1", "s2"]).select(F.col("id").alias("a"), F.col("first").alias("b"), "n_shingles", "grams")
-    distinct = stage(copies.where("a = b").dropDuplicates(["a"]).select(F.col("a").alias("id"), "n_shingles", "grams"), "distinct-sets")
-
-    links = _links(distinct, percent).union(copies.where("a <> b").select("a", "b"))
+    sets = found.where("grams is not null")
+    keyed = sets.withColumns(keys).select("id", "s1", "s2")
+    first = keyed.groupBy("s1", "s2").agg(F.min("id").alias("first"))
+    copies = stage(keyed.join(first, ["s1", "s2"]).select(F.col("id").alias("a"), F.col("first").alias("b")), "equal-sets")
+    links = _links(sets, copies.where("a = b").select(F.col("a").alias("id")), percent).union(copies.where("a <> b"))
     groups = stage(connected_components(links), "similar-groups")
     rep = groups.select(F.col("id").alias("copy_of"), "component")
     return found.join(rep, "copy_of", "left").select(
@@ -250,11 +251,15 @@ def similar_groups(docs: DataFrame, id_column: str, text: str = "text", words: i
     )
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links among different sets, enough to connect each group."""
+def _links(sets: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """Links among the ``distinct`` ones of ``sets``, enough to connect each group.
+
+    Whole sets move only once they have a candidate.
+    """
     shared, size = F.size("grams"), F.col("n_shingles")
     prefix = (shared - F.ceil(size * percent / 100) + 1).cast("int")
-    posted = stage(sets.select("id", F.explode(F.slice("grams", 1, prefix)).alias("gram")), "rare-prefixes")
+    prefixes = sets.select("id", F.slice("grams", 1, prefix).alias("grams")).join(distinct, "id", "left_semi")
+    posted = stage(prefixes.select("id", F.explode("grams").alias("gram")), "rare-prefixes")
     least = posted.groupBy("gram").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     near = connected_components(posted.join(least, "gram").select(F.col("id").alias("a"), "b"))
     rows = stage(sets.join(near, "id"), "candidate-groups")
