@@ -11,6 +11,7 @@ checked byte by byte.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,18 +29,32 @@ from horimetro.sources.store import stage
 WINDOW, ANCHOR = 50, 20
 _REACH = WINDOW - ANCHOR
 # Texts travel in portions of at most so many bytes; a longer text is a portion of its own.
-PORTION_BYTES = 1 << 22
+PORTION_BYTES, BLOCK_BYTES = 1 << 21, 1 << 19
 # An anchor with more different surroundings than this is dealt out by whole strings instead.
 FREQUENT = 4096
 _POSTED = "target int, portion long, marks boolean, data binary"
 _SCHEMA = pa.schema([("target", pa.int32()), ("portion", pa.int64()), ("marks", pa.bool_()), ("data", pa.binary())])
 
 
-def _row(target: int, portion: int, marks: bool, arrays: dict[str, np.ndarray], data: bytes | None = None) -> dict:
-    """One row whose columns travel as a compressed Arrow batch, byte by byte so that empty bytes compress."""
-    planes = [np.ascontiguousarray(a.view(np.uint8).reshape(len(a), -1).T).tobytes() for a in arrays.values()]
-    batch = pa.RecordBatch.from_pydict({"data": pa.array([*planes, data or b""], pa.large_binary())})
-    return {"target": int(target), "portion": int(portion), "marks": marks, "data": _write(batch)}
+def _row(target: int, portion: int, marks: bool, arrays: list[np.ndarray], data: bytes = b"") -> dict:
+    """One row of equally long arrays and bytes, compressed; high bytes that are mostly empty stand together."""
+    planes = [np.ascontiguousarray(a.view(np.uint8).reshape(len(a), -1).T).tobytes() for a in arrays]
+    whole = b"".join([*planes, data])
+    packed = struct.pack("<QQ", len(arrays[0]), len(whole)) + pa.compress(whole, "zstd", asbytes=True)
+    return {"target": int(target), "portion": int(portion), "marks": marks, "data": packed}
+
+
+def _read(packed: bytes, *types: type) -> tuple:
+    """The arrays and the bytes that :func:`_row` was given."""
+    n, size = struct.unpack_from("<QQ", packed)
+    whole = pa.decompress(packed[16:], size, "zstd", asbytes=True)
+    at, out = 0, []
+    for kind in types:
+        width = np.dtype(kind).itemsize
+        planes = np.frombuffer(whole, np.uint8, n * width, at).reshape(width, n)
+        out.append(np.ascontiguousarray(planes.T).view(kind).ravel())
+        at += n * width
+    return *out, whole[at:]
 
 
 def _write(batch: pa.RecordBatch) -> bytes:
@@ -49,27 +64,27 @@ def _write(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _read(data: bytes, *types: type) -> tuple:
-    *planes, rest = pa.ipc.open_stream(data).read_all()["data"].to_pylist()
-    arrays = [
-        np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(np.dtype(t).itemsize, -1).T).view(t).ravel()
-        for p, t in zip(planes, types, strict=True)
-    ]
-    return *arrays, rest
-
-
 @dataclass
 class Runs:
-    """Runs of strings that share an anchor: the first string's start, their number, the anchor's place and hash."""
+    """Runs of strings that share an anchor: the first string's start, their number, the anchor's
+    place and hash, the document, and the hash of all their bytes."""
 
     start: np.ndarray
     count: np.ndarray
     anchor: np.ndarray
     key: np.ndarray
     doc: np.ndarray
+    whole: np.ndarray
 
     def take(self, rows: np.ndarray) -> Runs:
-        return Runs(self.start[rows], self.count[rows], self.anchor[rows], self.key[rows], self.doc[rows])
+        return Runs(*(x[rows] for x in self.columns()))
+
+    def columns(self) -> list[np.ndarray]:
+        return [self.start, self.count, self.anchor, self.key, self.doc, self.whole]
+
+    @staticmethod
+    def join(parts: list[Runs]) -> Runs:
+        return Runs(*(np.concatenate(x) for x in zip(*(p.columns() for p in parts), strict=True)))
 
 
 def anchored_runs(prefix: np.ndarray, offsets: np.ndarray) -> Runs:
@@ -77,7 +92,7 @@ def anchored_runs(prefix: np.ndarray, offsets: np.ndarray) -> Runs:
     n = len(prefix) - 1
     none = np.zeros(0, np.int64)
     if n < WINDOW:
-        return Runs(none, none, none, np.zeros(0, np.uint64), none)
+        return Runs(none, none, none, np.zeros(0, np.uint64), none, np.zeros(0, np.uint64))
     at = np.arange(n - ANCHOR + 1)
     hashes = mix(span_hashes(prefix, at, at + ANCHOR))
     # Smallest hash first, then the leftmost place.
@@ -94,13 +109,22 @@ def anchored_runs(prefix: np.ndarray, offsets: np.ndarray) -> Runs:
     new[1:] = (anchor[1:] != anchor[:-1]) | ~inside[:-1]
     start = np.flatnonzero(new & inside)
     ends = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True)) + 1
-    return Runs(start, ends - start, anchor[start], hashes[anchor[start]], doc[start])
+    whole = mix(span_hashes(prefix, start, ends + WINDOW - 1) + (anchor[start] - start).astype(np.uint64))
+    return Runs(start, ends - start, anchor[start], hashes[anchor[start]], doc[start], whole)
+
+
+def _portion_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
+    """The runs of a portion, hashed in smaller blocks of texts."""
+    parts = []
+    for a, b in blocks(offsets, BLOCK_BYTES):
+        runs = anchored_runs(prefix_hashes(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a])
+        parts.append(Runs(runs.start + offsets[a], runs.count, runs.anchor + offsets[a], runs.key, runs.doc + a, runs.whole))
+    return Runs.join(parts)
 
 
-def _first_copies(prefix: np.ndarray, runs: Runs, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _first_copies(runs: Runs, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of runs with equal bytes, which one comes from the smallest id, and which have a smaller one."""
-    whole = mix(span_hashes(prefix, runs.start, runs.start + runs.count + WINDOW - 1) + (runs.anchor - runs.start).astype(np.uint64))
-    owner = ids[runs.doc]
+    whole, owner = runs.whole, ids[runs.doc]
     order = np.lexsort((owner, whole, runs.count))
     same = np.zeros(len(order), bool)
     same[1:] = (whole[order][1:] == whole[order][:-1]) & (runs.count[order][1:] == runs.count[order][:-1])
@@ -242,11 +266,10 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
         for batch in batches:
             for portion, rows in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 _, ids, data, offsets = _open(rows, id_column, text)
-                prefix = prefix_hashes(data)
-                runs = anchored_runs(prefix, offsets)
-                keys, counts = np.unique(runs.key[_first_copies(prefix, runs, ids)[0]], return_counts=True)
+                runs = _portion_runs(data, offsets)
+                keys, counts = np.unique(runs.key[_first_copies(runs, ids)[0]], return_counts=True)
                 counts = np.minimum(counts, 65535).astype(np.uint16)
-                got = [_row(t, portion, False, {"k": np.diff(keys[s], prepend=np.uint64(0)), "n": counts[s]}) for t, s in _by_target(keys, targets)]
+                got = [_row(t, portion, False, [np.diff(keys[s], prepend=np.uint64(0)), counts[s]]) for t, s in _by_target(keys, targets)]
                 if got:
                     yield pa.RecordBatch.from_pylist(got, _SCHEMA)
 
@@ -269,7 +292,7 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
             hit = repeated[at] == own if len(repeated) else np.zeros(len(own), bool)
             if hit.any():
                 frequent = (total[at[hit]] > FREQUENT).astype(np.uint8)
-                row = _row(0, portion, False, {"k": np.diff(own[hit], prepend=np.uint64(0)), "f": frequent})
+                row = _row(0, portion, False, [np.diff(own[hit], prepend=np.uint64(0)), frequent])
                 yield pa.RecordBatch.from_pylist([row], _SCHEMA)
 
     repeated = portions.mapInArrow(post, _POSTED).repartitionById(targets, F.col("target")).mapInArrow(count, _POSTED)
@@ -278,8 +301,7 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
         """Sends each repeated anchor's runs to meet their equals; what the portion itself decides is marked."""
         portion = texts["portion"][0].as_py()
         _, ids, data, offsets = _open(texts["rows"][0].as_py(), id_column, text)
-        prefix = prefix_hashes(data)
-        runs = anchored_runs(prefix, offsets)
+        runs = _portion_runs(data, offsets)
         keys, frequent = np.zeros(0, np.uint64), np.zeros(0, np.uint8)
         for got in shared["data"].to_pylist():
             steps, flags, _ = _read(got, np.uint64, np.uint8)
@@ -289,33 +311,34 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
         at = np.minimum(np.searchsorted(keys, runs.key), max(len(keys) - 1, 0))
         known = keys[at] == runs.key if len(keys) else np.zeros(len(runs.key), bool)
         often = known & (frequent[at] > 0) if len(keys) else known
-        first, later = _first_copies(prefix, runs, ids)
+        first, later = _first_copies(runs, ids)
         marks = [(runs.start[later], runs.count[later])]
         moved = runs.take(first & known & ~often)
         if often.any():
             # Each string of a frequent anchor goes where the string's own hash says.
             some = runs.take(first & often)
             start = np.repeat(some.start, some.count) + np.arange(some.count.sum()) - np.repeat(np.cumsum(some.count) - some.count, some.count)
-            alone = Runs(start, np.ones(len(start), np.int64), start, mix(span_hashes(prefix, start, start + WINDOW)), np.repeat(some.doc, some.count))
-            first, later = _first_copies(prefix, alone, ids)
+            own = mix(span_hashes(prefix_hashes(data), start, start + WINDOW))
+            alone = Runs(start, np.ones(len(start), np.int64), start, own, np.repeat(some.doc, some.count), own)
+            first, later = _first_copies(alone, ids)
             marks.append((start[later], alone.count[later]))
             alone = alone.take(first)
-            moved = Runs(*(np.concatenate([getattr(moved, f), getattr(alone, f)]) for f in ("start", "count", "anchor", "key", "doc")))
+            moved = Runs.join([moved, alone])
         moved = moved.take(np.argsort(moved.key, kind="stable"))
         start, number = (np.concatenate(m) for m in zip(*marks, strict=True))
         bits = ((np.uint64(1) << number.astype(np.uint64)) - np.uint64(1)).astype(np.uint32)
-        rows = [_row(portion % targets, portion, True, {"s": start.astype(np.uint32), "b": bits})]
+        rows = [_row(portion % targets, portion, True, [start.astype(np.uint32), bits])]
         size = moved.count + WINDOW - 1
         for t, s in _by_target(moved.key, targets):
             length = size[s]
             places = np.arange(length.sum()) + np.repeat(moved.start[s] - np.cumsum(length) + length, length)
-            arrays = {
-                "k": moved.key[s],
-                "i": ids[moved.doc[s]],
-                "s": moved.start[s].astype(np.uint32),
-                "n": moved.count[s].astype(np.uint8),
-                "a": (moved.anchor[s] - moved.start[s]).astype(np.uint8),
-            }
+            arrays = [
+                moved.key[s],
+                ids[moved.doc[s]],
+                moved.start[s].astype(np.uint32),
+                moved.count[s].astype(np.uint8),
+                (moved.anchor[s] - moved.start[s]).astype(np.uint8),
+            ]
             rows.append(_row(t, portion, False, arrays, data[places].tobytes()))
         return pa.Table.from_pylist(rows, _SCHEMA)
 
@@ -330,18 +353,28 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
             return
         keys, ids, places, number, left = (np.concatenate(x) for x in list(zip(*got, strict=True))[:5])
         data = np.frombuffer(b"".join(g[5] for g in got), np.uint8)
-        portion = np.repeat(np.arange(len(got)), [len(g[0]) for g in got])
+        got = [len(g[0]) for g in got]
+        portion = np.repeat(np.arange(len(got)), got)
         number, left = number.astype(np.int64), left.astype(np.int64)
-        start = np.cumsum(number + WINDOW - 1) - (number + WINDOW - 1)
+        size = number + WINDOW - 1
+        start = np.cumsum(size) - size
         order = np.argsort(keys, kind="stable")
-        runs = Runs(start, number, start + left, keys, ids).take(order)
         bits = np.zeros(len(order), np.uint32)
-        bits[order] = covered_strings(data, runs, ids[order])
+        # Anchors are compared in blocks that end between two of them.
+        total = np.concatenate([[0], np.cumsum(size[order])])
+        edges = np.append(np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]])), len(order))
+        for a, b in blocks(total[edges], BLOCK_BYTES):
+            rows = order[edges[a] : edges[b]]
+            ends = np.cumsum(size[rows])
+            own = ends - size[rows]
+            some = data[np.arange(ends[-1]) + np.repeat(start[rows] - own, size[rows])]
+            runs = Runs(own, number[rows], own + left[rows], keys[rows], rows, keys[rows])
+            bits[rows] = covered_strings(some, runs, ids[rows])
         for i in range(len(got)):
             hit = slice(*np.searchsorted(portion, [i, i + 1]))
             some = bits[hit] > 0
             if some.any():
-                row = _row(0, origin[i], True, {"s": places[hit][some], "b": bits[hit][some]})
+                row = _row(0, origin[i], True, [places[hit][some], bits[hit][some]])
                 yield pa.RecordBatch.from_pylist([row], _SCHEMA)
 
     texts = portions.groupBy("portion")
@@ -369,7 +402,7 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
         opens[offsets[:-1][np.diff(offsets) > 0]] = gone[offsets[:-1][np.diff(offsets) > 0]]
-        sums = [np.concatenate([[0], np.cumsum(x)])[offsets] for x in (gone, opens)]
+        sums = [np.concatenate([[0], np.cumsum(x, dtype=np.int32)]).astype(np.int32)[offsets].astype(np.int64) for x in (gone, opens)]
         left = offsets - sums[0]
         kept = data[~gone].tobytes()
         added = {
