@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from horimetro import schema as S
 from horimetro.functions import period_order_key, round1
-from horimetro.operators.ranking import with_positions
+from horimetro.operators.ranking import with_period_positions, with_positions
 
 HORAS = "horas"
 
@@ -85,7 +85,7 @@ def hours_by(rows: DataFrame, *keys: str, counts: bool = False, professionals: b
 def hours_by_period(rows: DataFrame) -> DataFrame:
     """Hours per period label with its calendar position ``ordem``; empty months are absent."""
     per_period = hours_by(rows, S.MES_ANO)
-    return with_positions(per_period, [period_order_key(S.MES_ANO), F.col(S.MES_ANO)], name="ordem")
+    return with_period_positions(per_period)
 
 
 def breakdowns(rows: DataFrame, counts: str | None = None) -> DataFrame:

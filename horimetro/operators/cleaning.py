@@ -21,6 +21,7 @@ from horimetro.functions import (
     period_key,
     strip_white_space,
 )
+from horimetro.functions.periods import WHITE_SPACE_CLASS
 
 
 def sheet_grid(raw: DataFrame) -> DataFrame:
@@ -73,6 +74,20 @@ def valid_periods(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(is_valid_period(S.MES_ANO))
 
 
+def valid_entries(raw: DataFrame) -> DataFrame:
+    """Cleaned entries with a valid period, checked on the raw month and year cells.
+
+    The same rows as ``valid_periods(clean_hours(raw))``, without building the
+    label of every row first: the month may have up to two digits, the year has
+    four, and white space around them doesn't count.
+    """
+    S.require_columns(raw, S.HOURS_REQUIRED, "time entries")
+    ws = WHITE_SPACE_CLASS
+    month = F.coalesce(F.col(S.MES), F.lit("")).rlike(rf"\A{ws}*[0-9]{{0,2}}{ws}*\z")
+    year = F.coalesce(F.col(S.ANO), F.lit("")).rlike(rf"\A{ws}*[0-9]{{4}}{ws}*\z")
+    return clean_hours(raw.where(month & year))
+
+
 def invalid_period_rows(cleaned: DataFrame) -> DataFrame:
     """Quarantine view: the stored entries that every report hides."""
     return cleaned.where(~is_valid_period(S.MES_ANO))

@@ -1,10 +1,7 @@
 """Positions in a total order, and the ordered views built on them.
 
-A global ``row_number()`` window moves every row into one task, which is
-only acceptable for inputs known to be small: :func:`with_positions` uses it
-below the staging size threshold (see ``sources.store``), where the input's
-size estimate is an upper bound.  Above it, positions are computed the
-distributed way: rows are range
+A global ``row_number()`` window moves every row into one task, so positions
+are computed the distributed way whatever the input's size: rows are range
 partitioned and sorted by the order, each row's index inside its partition
 comes from ``monotonically_increasing_id``, and each partition's starting
 offset is the number of rows in the partitions before it.  The tagged rows
@@ -24,7 +21,7 @@ from pyspark.sql import functions as F
 
 from horimetro import schema as S
 from horimetro.functions import period_order_key, round1
-from horimetro.sources.store import is_small, stage
+from horimetro.sources.store import stage
 
 _PID = "__part"
 _ROW = "__row"
@@ -45,16 +42,13 @@ def with_positions(
 ) -> DataFrame:
     """Add a 1-based ``int`` position of each row in ``order``, optionally per group.
 
-    ``order`` must be a total order (end it with a unique key).  Small
-    inputs use one window; larger ones are range partitioned and written to
-    the shared folder once (see the module notes), and positions per group
-    are then the global position in ``(partition_by, order)`` minus the
-    group's first position.  Call this on aggregated rows.
+    ``order`` must be a total order (end it with a unique key).  Rows are
+    range partitioned and written to the shared folder once (see the module
+    notes); positions per group are the global position in
+    ``(partition_by, order)`` minus the group's first position.  Groups must be
+    few, such as the sections of a report: their first positions are broadcast.
     """
     spark = df.sparkSession
-    if is_small(df):
-        window = Window.partitionBy(*partition_by).orderBy(*_sort_columns(order))
-        return df.withColumn(name, F.row_number().over(window))
     keys = [F.col(c) for c in partition_by] + _sort_columns(order)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
@@ -76,16 +70,24 @@ def with_positions(
     out = stored.join(F.broadcast(offsets), _PID).withColumn(name, F.col(_OFFSET) + F.col(_ROW) + F.lit(1))
     if partition_by:
         firsts = out.groupBy(*partition_by).agg(F.min(name).alias(_FIRST))
-        out = out.join(firsts, list(partition_by)).withColumn(name, F.col(name) - F.col(_FIRST) + F.lit(1))
+        out = out.join(F.broadcast(firsts), list(partition_by)).withColumn(name, F.col(name) - F.col(_FIRST) + F.lit(1))
     return out.withColumn(name, F.col(name).cast("int")).drop(_PID, _ROW, _OFFSET, _FIRST)
 
 
+def with_period_positions(periods: DataFrame, name: str = "ordem") -> DataFrame:
+    """Add the calendar position of each row of a table with one row per valid period label.
+
+    Two digits, a slash and four digits make at most a million labels, so one
+    window can number them.
+    """
+    window = Window.orderBy(period_order_key(S.MES_ANO), F.col(S.MES_ANO))
+    return periods.withColumn(name, F.row_number().over(window))
+
+
 def order_periods(valid: DataFrame) -> DataFrame:
     """Distinct valid period labels with their calendar position ``ordem``."""
     labels = valid.select(S.MES_ANO).distinct()
-    return with_positions(labels, [period_order_key(S.MES_ANO), F.col(S.MES_ANO)], name="ordem").select(
-        S.MES_ANO, "ordem"
-    )
+    return with_period_positions(labels).select(S.MES_ANO, "ordem")
 
 
 def order_by_hours(breakdown: DataFrame, key: str, hours: str = "horas") -> DataFrame:

@@ -20,7 +20,7 @@ from horimetro.operators.ranking import order_by_stack_total
 from horimetro.operators.reshape import unpivot_spent_remaining
 from horimetro.operators.selection import ALL, Selection, slice_allocation, slice_dashboard
 from horimetro.operators.cleaning import valid_periods
-from horimetro.sources.store import TableStore, stage_if_large
+from horimetro.sources.store import TableStore, stage
 
 COMPARISON_COLUMNS = (
     S.PROFISSIONAL, S.CLIENTE, S.MES_ATUAL, S.HORAS_MES, S.HORAS_ALOCADAS, S.HORAS_GASTAS, S.HORAS_RESTANTES,
@@ -96,13 +96,13 @@ def dashboard(
 
     The valid entries are reduced to a cube of hours and counts per
     professional, client, period and area.  The breakdowns, the plan
-    filter's name lists and the spent hours all read that cube; for inputs
-    above the staging threshold it is written once to the shared folder, so
-    the fact rows are scanned once however many tables the dashboard shows.
+    filter's name lists and the spent hours all read that cube, which is
+    written once to the shared folder, so the fact rows are scanned once
+    however many tables the dashboard shows.
     Only the detail rows read the facts again, lazily.
     """
     keys = [S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO, S.AREA]
-    cube = stage_if_large(hours_cube(valid, keys), valid, "dashboard")
+    cube = stage(hours_cube(valid, keys), "dashboard")
     details = slice_dashboard(valid, professionals, clients, periods)
     selected = slice_dashboard(cube, professionals, clients, periods)
     comparison = table = stacked = order = None

@@ -18,7 +18,7 @@ from horimetro import schema as S
 from horimetro.functions import is_valid_period
 from horimetro.operators.allocation import coerce_allocation_columns
 from horimetro.operators.cleaning import clean_hours
-from horimetro.sources.store import TableStore, spread_for_write
+from horimetro.sources.store import TableStore
 from horimetro.sources.uploads import (
     coerce_upload,
     latest_upload,
@@ -57,7 +57,7 @@ def refresh_hours(
     if raw.isEmpty():
         raise S.EmptyInputError("no time entries to store; the stored hours were kept")
     store.overwrite(
-        spread_for_write(cleaned),
+        cleaned,
         S.HOURS_TABLE,
         required=S.HOURS_REQUIRED,
         allow_empty=True,

@@ -9,6 +9,8 @@ write them into a store of their own under the shared folder named by
 
 from __future__ import annotations
 
+import logging
+
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +38,13 @@ from horimetro.operators import allocation as AL
 from horimetro.operators import ranking as R
 from horimetro.operators import reshape as RS
 from horimetro.operators import selection as SEL
-from horimetro.operators.cleaning import clean_hours, invalid_period_rows, sheet_grid, valid_periods
+from horimetro.operators.cleaning import clean_hours, invalid_period_rows, sheet_grid, valid_entries
 from horimetro.plans import dashboard as D
 from horimetro.plans import explore as E
 from horimetro.plans import ingest as I
 from horimetro.plans import report as RP
 from horimetro.sources import uploads as U
-from horimetro.sources.store import TableStore, latest_stamp, stage_if_large
+from horimetro.sources.store import TableStore, latest_stamp, stage
 
 # Clock used by jobs that stamp a refresh, in the session's local time.
 REFRESH_CLOCK = "2026-01-31 18:05:09"
@@ -59,6 +61,8 @@ DYNAMIC_FILTERS = {
 }
 PLAN_FILTERS = {S.MES_ATUAL: (0.0, 100.0)}
 
+log = logging.getLogger(__name__)
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw input table of the folder."""
@@ -72,19 +76,19 @@ def cleaned_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned time entries whose period label is well formed: what every report reads."""
-    return valid_periods(cleaned_hours(spark, data_dir))
+    return valid_entries(read_input(spark, data_dir, S.RAW_HOURS))
 
 
 def valid_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid entries reduced to counts and hours per professional, client, period and area.
 
     Jobs that need several views of the hours (spent per pair, name lists,
-    breakdowns) read it; above the staging threshold it is written once to
-    the shared folder so they scan the facts once.
+    breakdowns) read it; it is written once to the shared folder, so they
+    scan the facts once.
     """
     keys = [S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO, S.AREA]
     valid = valid_hours(spark, data_dir)
-    return stage_if_large(A.hours_cube(valid, keys), valid, "hours-cube")
+    return stage(A.hours_cube(valid, keys), "hours-cube")
 
 
 def coerced_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,8 +500,11 @@ def load_allocation_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_csv_auto_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text cells of every readable uploaded plan file, by file and line."""
-    return U.parse_uploads(read_input(spark, data_dir, S.RAW_UPLOADS))
+    """Text cells of every readable uploaded plan file, by file and line; unreadable files are logged."""
+    lines = read_input(spark, data_dir, S.RAW_UPLOADS)
+    for problem in U.upload_problems(lines).toLocalIterator():
+        log.warning("plan file %s can't be read: %s", problem["arquivo_id"], problem["motivo"])
+    return U.parse_uploads(lines)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:

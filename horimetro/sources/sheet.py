@@ -18,15 +18,15 @@ from horimetro.operators.cleaning import sheet_grid
 def read_sheet_export(
     spark: SparkSession,
     paths: str | Sequence[str],
-    multi_line: bool = False,
+    multi_line: bool = True,
     lower_case_header: bool = True,
 ) -> DataFrame:
     """Read CSV exports of a worksheet (first line is the header) as a text grid.
 
     Every column is read as text (no type inference), doubled quotes inside
     quoted cells are unescaped, and blank or missing cells become ``""``.
-    ``multi_line`` allows quoted cells that span lines, at the cost of
-    reading each file in one task.
+    Quoted cells may span lines, so each file is read in one task; with
+    ``multi_line`` off large files are split, and no cell may hold a newline.
     """
     raw = spark.read.csv(
         list(paths) if not isinstance(paths, str) else paths,

@@ -2,10 +2,8 @@
 
 The application keeps three stored tables: the cleaned hours (``horas``),
 the coerced plan (``alocacao``) and the refresh stamp (``metadata``).  Each
-load replaces a whole table, data and schema together.  Plain Parquet
-overwrites are not transactional, so every check that can reject a load
-(required columns, empty input) runs *before* anything is replaced, and the
-stamp is written only after the hours.
+load replaces a whole table, data and schema together, and only once the new
+data is complete.  The stamp is written only after the hours.
 """
 
 from __future__ import annotations
@@ -43,51 +41,6 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/horimetro/{label}-{uuid.uuid4().hex[:12]}"
 
 
-# Inputs below this many bytes are cheaper to read again than to stage (see
-# ``stage_if_large``); sessions can override it with this configuration key.
-STAGE_MIN_BYTES_KEY = "horimetro.stage.minInputBytes"
-STAGE_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` from file sizes, without running anything.
-
-    For scans, filters, projections and aggregates the estimate is an upper
-    bound (the input size), which is what the size checks below need.
-    """
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def stage_threshold(spark: SparkSession) -> int:
-    return int(spark.conf.get(STAGE_MIN_BYTES_KEY, str(STAGE_MIN_BYTES)))
-
-
-def is_small(df: DataFrame) -> bool:
-    """True when ``df`` is estimated below the staging threshold."""
-    return estimated_bytes(df) < stage_threshold(df.sparkSession)
-
-
-def stage_if_large(df: DataFrame, source: DataFrame, label: str) -> DataFrame:
-    """Stage ``df`` (see :func:`stage`) when its ``source`` is too large to read again.
-
-    Several tables derived from one compact intermediate each re-read its
-    source unless the intermediate is written once.  For a small source that
-    re-read costs less than the write; above the threshold the write wins by
-    far, so the facts are scanned once.
-    """
-    return df if is_small(source) else stage(df, label)
-
-
-def spread_for_write(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than there are cores over all of them before a write.
-
-    A small file read as one split would otherwise be written by one task;
-    large inputs already arrive in many splits and pass unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a run folder of its own under the shared folder and read it back.
 
@@ -153,16 +106,22 @@ class TableStore:
     ) -> None:
         """Replace table ``name`` by ``df``, data and schema together.
 
-        Missing required columns and (unless ``allow_empty``) an input with
-        no rows fail before the old table is touched.
+        The new data is written to a folder of its own and the table's name is
+        then switched to it, so a write that fails midway leaves the old table as
+        it was.  Missing required columns and (unless ``allow_empty``) an input
+        with no rows fail before anything is written.  Folders of replaced tables
+        stay where they are.
         """
         S.require_columns(df, required, f"table {name!r}")
         if not allow_empty and df.isEmpty():
             raise S.EmptyInputError(f"no rows to store in {name!r}; the stored table was kept")
-        writer = df.write.mode("overwrite").format("parquet")
+        folder = f"{self.spark.catalog.getDatabase(self.database).locationUri.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(*partition_by).parquet(folder)
+        # The new data is complete: only now does the name leave the old folder.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.catalog.createTable(f"{self.database}.{name}", path=folder, source="parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
+            self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
 
     def tables(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)

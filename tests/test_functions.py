@@ -3,6 +3,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from horimetro import schema as S
+from horimetro.operators.cleaning import clean_hours, valid_entries, valid_periods
 from horimetro.functions import (
     coerce_number,
     format_count,
@@ -121,3 +123,15 @@ def test_metric_formats(spark):
         "80%", "-5%", "12%", "0%",
     ]
     assert _values(spark, [(1240,), (5,)], "n long", format_count("n")) == ["1,240", "5"]
+
+
+def test_raw_cells_and_labels_agree_on_valid_periods(spark, odd):
+    # Made-up month and year cells, with white space and malformed values.
+    cells = ["1", "01", " 3 ", " 3", "", None, "13", "123", "jan", "1O", " 3 ", "1 2", "3\n"]
+    years = ["2024", "2024 ", "24", "20245", None, "", "ano", " 2024"]
+    base = {c: "" for c in S.HOURS_REQUIRED}
+    rows = [tuple({**base, S.MES: m, S.ANO: y}.values()) for m in cells for y in years]
+    made = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in base))
+    for raw in (made, spark.read.parquet(f"{odd}/{S.RAW_HOURS}.parquet")):
+        by_label, by_cells = valid_periods(clean_hours(raw)), valid_entries(raw)
+        assert by_label.exceptAll(by_cells).isEmpty() and by_cells.exceptAll(by_label).isEmpty()

@@ -1,57 +1,17 @@
-"""Large-input paths (staged intermediates, distributed positions) give the same results as small-input ones."""
+"""Positions computed over several tasks are those of one global order."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from horimetro.operators import ranking as R
-from horimetro.plans import jobs
-from horimetro.sources.store import STAGE_MIN_BYTES_KEY, estimated_bytes, is_small
 
 
-@pytest.fixture()
-def staged(spark):
-    """Make every input count as large, so the staged paths run."""
-    spark.conf.set(STAGE_MIN_BYTES_KEY, "0")
-    yield
-    spark.conf.unset(STAGE_MIN_BYTES_KEY)
-
-
-def _rows(df):
-    return sorted((tuple((x is None, x) for x in r) for r in df.collect()), key=repr)
-
-
-JOBS = [
-    "hours_by_period", "facet_values", "order_periods", "order_by_hours", "order_by_stack_total",
-    "plan_vs_actual_dashboard", "slice_allocation", "report_sections", "report_summary", "dashboard",
-]
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_staged_path_matches_small_path(spark, sf001, name):
-    fn = getattr(jobs, name)
-    small = _rows(fn(spark, sf001))
-    spark.conf.set(STAGE_MIN_BYTES_KEY, "0")
-    try:
-        large = _rows(fn(spark, sf001))
-    finally:
-        spark.conf.unset(STAGE_MIN_BYTES_KEY)
-    assert small == large
-
-
-def test_distributed_positions_match_a_global_order(spark, staged):
+def test_distributed_positions_match_a_global_order(spark):
     df = spark.range(0, 5000, numPartitions=7).select(
         (F.col("id") % 37).cast("double").alias("h"), F.format_string("k%05d", "id").alias("k")
     )
-    assert not is_small(df)
     ranked = R.with_positions(df, [F.col("h").desc(), F.col("k").asc()]).toPandas()
     expected = ranked.sort_values(["h", "k"], ascending=[False, True]).reset_index(drop=True)
     assert list(expected["posicao"]) == list(range(1, 5001))
     grouped = R.with_positions(df.withColumn("g", F.substring("k", -1, 1)), ["k"], partition_by=["g"]).toPandas()
     for _, part in grouped.groupby("g"):
         assert list(part.sort_values("k")["posicao"]) == list(range(1, len(part) + 1))
-
-
-def test_size_estimate_is_an_upper_bound_for_aggregates(spark, sf001):
-    raw = jobs.read_input(spark, sf001, "lancamentos")
-    agg = raw.groupBy("profissional").count()
-    assert estimated_bytes(agg) > 0 and estimated_bytes(raw) > 0

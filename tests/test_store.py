@@ -1,6 +1,7 @@
 """Stored snapshot tables: replacement, rejected loads, stamps and the inventory."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from horimetro import schema as S
 from horimetro.plans import ingest
@@ -115,3 +116,12 @@ def test_dashboard_and_report_from_the_store(spark, store):
     day = datetime.date(2026, 1, 31)
     from_store = report.report_from_store(store, day)
     assert tuple(from_store.summary.first())[1:5] == (9, 23.7, 4, 36.3)
+
+
+def test_failed_write_keeps_the_stored_table(spark, scratch):
+    store = TableStore(spark, database="horimetro_failed_write", location=scratch)
+    store.overwrite(spark.range(3), "numeros")
+    broken = spark.range(100, numPartitions=4).select(F.expr("if(id = 99, raise_error('made to fail'), id)").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        store.overwrite(broken, "numeros", allow_empty=True)
+    assert sorted(r.id for r in store.read("numeros").collect()) == [0, 1, 2]
