@@ -122,8 +122,11 @@ def _portion_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     return Runs.join(parts)
 
 
-def _first_copies(runs: Runs, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of runs with equal bytes, which one comes from the smallest id, and which have a smaller one."""
+def _first_copies(runs: Runs, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of runs with equal bytes, which one comes from the smallest id, and which have a smaller one.
+
+    Further copies with that smallest id share its fate: their first place, own place and number of strings.
+    """
     whole, owner = runs.whole, ids[runs.doc]
     order = np.lexsort((owner, whole, runs.count))
     same = np.zeros(len(order), bool)
@@ -132,7 +135,9 @@ def _first_copies(runs: Runs, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first, later = np.zeros(len(order), bool), np.zeros(len(order), bool)
     first[order] = ~same
     later[order] = owner[order] > owner[order][head]
-    return first, later
+    again = np.flatnonzero(same & (owner[order] == owner[order][head]))
+    pairs = (runs.start[order[head[again]]], runs.start[order[again]], runs.count[order[again]])
+    return first, later, np.stack(pairs, axis=1).astype(np.uint32)
 
 
 def common_extension(prefix: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -311,8 +316,8 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
         at = np.minimum(np.searchsorted(keys, runs.key), max(len(keys) - 1, 0))
         known = keys[at] == runs.key if len(keys) else np.zeros(len(runs.key), bool)
         often = known & (frequent[at] > 0) if len(keys) else known
-        first, later = _first_copies(runs, ids)
-        marks = [(runs.start[later], runs.count[later])]
+        first, later, copies = _first_copies(runs, ids)
+        marks, strings = [(runs.start[later], runs.count[later])], copies[:0]
         moved = runs.take(first & known & ~often)
         if often.any():
             # Each string of a frequent anchor goes where the string's own hash says.
@@ -320,14 +325,14 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
             start = np.repeat(some.start, some.count) + np.arange(some.count.sum()) - np.repeat(np.cumsum(some.count) - some.count, some.count)
             own = mix(span_hashes(prefix_hashes(data), start, start + WINDOW))
             alone = Runs(start, np.ones(len(start), np.int64), start, own, np.repeat(some.doc, some.count), own)
-            first, later = _first_copies(alone, ids)
+            first, later, strings = _first_copies(alone, ids)
             marks.append((start[later], alone.count[later]))
             alone = alone.take(first)
             moved = Runs.join([moved, alone])
         moved = moved.take(np.argsort(moved.key, kind="stable"))
         start, number = (np.concatenate(m) for m in zip(*marks, strict=True))
         bits = ((np.uint64(1) << number.astype(np.uint64)) - np.uint64(1)).astype(np.uint32)
-        rows = [_row(portion % targets, portion, True, [start.astype(np.uint32), bits])]
+        rows = [_row(portion % targets, portion, True, [start.astype(np.uint32), bits], struct.pack("<Q", len(strings)) + strings.tobytes() + copies.tobytes())]
         size = moved.count + WINDOW - 1
         for t, s in _by_target(moved.key, targets):
             length = size[s]
@@ -391,14 +396,21 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
         table, _, data, offsets = _open(texts["rows"][0].as_py(), id_column, text)
-        edge = np.zeros(len(data) + WINDOW + 1, np.int32)
+        found, copies = np.zeros(len(data) + 1, bool), []  # where strings start that go
         for got in marks["data"].to_pylist():
-            start, bits, _ = _read(got, np.uint32, np.uint32)
+            start, bits, more = _read(got, np.uint32, np.uint32)
             for bit in range(_REACH + 1):
-                hit = start[bits >> np.uint32(bit) & np.uint32(1) > 0].astype(np.int64) + bit
-                np.add.at(edge, hit, 1)
-                np.add.at(edge, hit + WINDOW, -1)
-        gone = np.cumsum(edge)[: len(data)] > 0
+                found[start[bits >> np.uint32(bit) & np.uint32(1) > 0].astype(np.int64) + bit] = True
+            if more:
+                pairs = np.frombuffer(more, np.uint32, offset=8).reshape(-1, 3).astype(np.int64)
+                copies = np.split(pairs, [struct.unpack_from("<Q", more)[0]])
+        for pairs in copies:  # single strings first, then the runs that hold them
+            within = np.arange(pairs[:, 2].sum()) - np.repeat(np.cumsum(pairs[:, 2]) - pairs[:, 2], pairs[:, 2])
+            first, own = (np.repeat(pairs[:, i], pairs[:, 2]) + within for i in (0, 1))
+            found[own[found[first]]] = True
+        gone = np.cumsum(found[: len(data)], dtype=np.int32)
+        gone[WINDOW:] -= gone[:-WINDOW].copy()
+        gone = gone > 0
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
         opens[offsets[:-1][np.diff(offsets) > 0]] = gone[offsets[:-1][np.diff(offsets) > 0]]
