@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 # One random 64-bit value per byte value, fixed by the seed.
@@ -34,7 +34,7 @@ def powers(base: int, n: int) -> np.ndarray:
         have = np.full(size, base & _MASK, dtype=np.uint64)
         have[0] = 1
         have = np.multiply.accumulate(have)
-        if size <= 2 * BLOCK_BYTES * 2:
+        if size <= 1 << 22:
             _powers[base] = have
     return have[:n]
 

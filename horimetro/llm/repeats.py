@@ -29,7 +29,7 @@ from horimetro.sources.store import stage
 WINDOW, ANCHOR = 50, 20
 _REACH = WINDOW - ANCHOR
 # Texts travel in portions of at most so many bytes; a longer text is a portion of its own.
-PORTION_BYTES, BLOCK_BYTES = 1 << 21, 1 << 19
+PORTION_BYTES, BLOCK_BYTES = 1 << 21, 1 << 18
 # An anchor with more different surroundings than this is dealt out by whole strings instead.
 FREQUENT = 4096
 _POSTED = "target int, portion long, marks boolean, data binary"
@@ -38,7 +38,7 @@ _SCHEMA = pa.schema([("target", pa.int32()), ("portion", pa.int64()), ("marks",
 
 def _row(target: int, portion: int, marks: bool, arrays: list[np.ndarray], data: bytes = b"") -> dict:
     """One row of equally long arrays and bytes, compressed; high bytes that are mostly empty stand together."""
-    planes = [np.ascontiguousarray(a.view(np.uint8).reshape(len(a), -1).T).tobytes() for a in arrays]
+    planes = [np.ascontiguousarray(a.view(np.uint8).reshape(len(a), a.itemsize).T).tobytes() for a in arrays]
     whole = b"".join([*planes, data])
     packed = struct.pack("<QQ", len(arrays[0]), len(whole)) + pa.compress(whole, "zstd", asbytes=True)
     return {"target": int(target), "portion": int(portion), "marks": marks, "data": packed}

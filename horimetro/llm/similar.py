@@ -34,7 +34,7 @@ _POSTED = "target int, portion long, ids binary, owners binary, sizes binary, gr
 def pack(grams: np.ndarray, *more: np.ndarray) -> bytes:
     """Ascending 48-bit values as differences, byte by byte, so that the empty high bytes compress."""
     steps = np.diff(grams, prepend=np.uint64(0))
-    return pa.compress(b"".join(a.view(np.uint8).reshape(len(a), -1).T.tobytes() for a in (steps, *more)), "zstd", asbytes=True) + struct.pack("<Q", len(grams))
+    return pa.compress(b"".join(a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in (steps, *more)), "zstd", asbytes=True) + struct.pack("<Q", len(grams))
 
 
 def unpack(data: bytes, *types: type) -> list[np.ndarray]:
