@@ -110,7 +110,8 @@ def anchored_runs(prefix: np.ndarray, offsets: np.ndarray) -> Runs:
     start = np.flatnonzero(new & inside)
     ends = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True)) + 1
     whole = mix(span_hashes(prefix, start, ends + WINDOW - 1) + (anchor[start] - start).astype(np.uint64))
-    return Runs(start, ends - start, anchor[start], hashes[anchor[start]], doc[start], whole)
+    # Anchors have small hashes, so these are mixed once more to spread evenly over the tasks.
+    return Runs(start, ends - start, anchor[start], mix(hashes[anchor[start]]), doc[start], whole)
 
 
 def _portion_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
