@@ -262,6 +262,13 @@ def numeric_bounds(table: DataFrame, columns: Sequence[str] | None = None) -> Da
     )
 
 
+def distinct_values(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct non-null values of the given text columns, or of all: ``(coluna, valor)``."""
+    cols = list(columns) if columns is not None else text_columns(table)
+    cells = F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("valor")) for c in cols])
+    return table.select(F.inline(cells)).where(F.col("valor").isNotNull()).distinct()
+
+
 def text_profile(table: DataFrame) -> DataFrame:
     """Distinct non-null values of every text column, one row per column (see :func:`profile_columns`)."""
     spark = table.sparkSession
@@ -269,12 +276,9 @@ def text_profile(table: DataFrame) -> DataFrame:
     schema = "coluna string, tipo string, valores bigint, minimo double, maximo double, constante boolean"
     if not texts:
         return spark.createDataFrame([], schema)
-    stacked = table.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("valor")) for c in texts])).alias("e")
-    ).select("e.coluna", "e.valor")
-    counted = stacked.where(F.col("valor").isNotNull()).distinct().groupBy("coluna").agg(
-        F.count(F.lit(1)).alias("valores")
-    )
+    # Long texts are counted by their digests, so the texts themselves aren't moved.
+    short = table.select([F.when(F.length(c) > 32, F.sha2(F.col(c), 256)).otherwise(F.col(c)).alias(c) for c in texts])
+    counted = distinct_values(short).groupBy("coluna").agg(F.count(F.lit(1)).alias("valores"))
     names = spark.createDataFrame([(c,) for c in texts], "coluna string")
     return names.join(F.broadcast(counted), "coluna", "left").select(
         "coluna",

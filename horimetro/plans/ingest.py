@@ -95,7 +95,8 @@ def parse_latest_upload(lines: DataFrame) -> DataFrame:
     if problems:
         reasons = "; ".join(f"arquivo {r['arquivo_id']}: {r['motivo']}" for r in problems)
         raise RejectedUpload(reasons)
-    parsed = parse_uploads(latest, keep_header=True).drop("arquivo_id", "linha")
+    none = latest.sparkSession.createDataFrame([], "arquivo_id long")
+    parsed = parse_uploads(latest, keep_header=True, problems=none).drop("arquivo_id", "linha")
     return coerce_upload(parsed)
 
 

@@ -502,9 +502,10 @@ def load_allocation_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_auto_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text cells of every readable uploaded plan file, by file and line; unreadable files are logged."""
     lines = read_input(spark, data_dir, S.RAW_UPLOADS)
-    for problem in U.upload_problems(lines).toLocalIterator():
+    problems = stage(U.upload_problems(lines), "upload-problems")
+    for problem in problems.toLocalIterator():
         log.warning("plan file %s can't be read: %s", problem["arquivo_id"], problem["motivo"])
-    return U.parse_uploads(lines)
+    return U.parse_uploads(lines, problems=problems)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:

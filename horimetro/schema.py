@@ -52,6 +52,12 @@ RAW_HOURS = "lancamentos"
 RAW_PLAN = "alocacao_csv"
 RAW_UPLOADS = "planos_csv"
 RAW_STAMPS = "atualizacoes"
+RAW_TEAM_PLANS = "planos_mensais"
+RAW_SUBMISSIONS = "envios"
+
+# Columns of the team plans and of the form submissions.
+EQUIPE = "equipe"
+LINHA_ID = "linha_id"
 
 
 class MissingColumnsError(ValueError):

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from horimetro import schema as S
 from horimetro.functions import parse_number
+from horimetro.functions.numbers import NUMBER_PATTERN
 
 # Candidate delimiters in tie-break order: comma, semicolon, tab, pipe.
 DELIMITERS = (",", ";", "\t", "|")
@@ -73,7 +74,7 @@ def _strip_line_end(text: Column) -> Column:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its delimiter and lower-cased header names."""
+    """One row per file: its delimiter and header names, lower-cased and as written."""
     head = lines.where(F.col(LINHA) == 1).select(
         ARQUIVO_ID, _strip_line_end(F.regexp_replace(TEXTO, "\\A\ufeff", "")).alias("__header")
     )
@@ -82,6 +83,7 @@ def headers(lines: DataFrame) -> DataFrame:
         ARQUIVO_ID,
         delim.alias("delimitador"),
         F.transform(split_cells(F.col("__header"), delim), lambda c: F.lower(c)).alias("cabecalho"),
+        split_cells(F.col("__header"), delim).alias("colunas"),
     )
 
 
@@ -125,7 +127,10 @@ def upload_problems(lines: DataFrame, required: tuple[str, ...] = ()) -> DataFra
 
 
 def parse_uploads(
-    lines: DataFrame, columns: tuple[str, ...] = S.PLAN_COLUMNS, keep_header: bool = False
+    lines: DataFrame,
+    columns: tuple[str, ...] = S.PLAN_COLUMNS,
+    keep_header: bool = False,
+    problems: DataFrame | None = None,
 ) -> DataFrame:
     """Text cells of every readable upload: ``arquivo_id``, ``linha`` and the named columns.
 
@@ -133,10 +138,12 @@ def parse_uploads(
     (case aside); absent columns are null and unknown ones are dropped.
     ``keep_header`` adds the file's lower-cased header names as
     ``cabecalho``, so later steps can tell an absent column from an empty cell.
+    ``problems`` are the unreadable files, where :func:`upload_problems` has found
+    them already.
     """
     heads = headers(lines)
     cells = _data_cells(lines, heads)
-    problems = upload_problems(lines)
+    problems = upload_problems(lines) if problems is None else problems
     readable = cells.join(problems, ARQUIVO_ID, "left_anti")
     picked = [
         F.try_element_at(
@@ -149,6 +156,40 @@ def parse_uploads(
     return readable.select(ARQUIVO_ID, LINHA, *picked, *extra)
 
 
+def column_types(lines: DataFrame) -> DataFrame:
+    """Each header cell of every readable upload with its type, filled cells and range.
+
+    A column is ``numero`` when all its filled cells are plain numbers, also when
+    none is filled, and ``texto`` otherwise.
+    """
+    heads = headers(lines)
+    filled = (
+        _data_cells(lines, heads)
+        .select(ARQUIVO_ID, F.posexplode("celulas").alias("place", "cell"))
+        .where(F.col("cell").isNotNull())
+        .groupBy(ARQUIVO_ID, "place")
+        .agg(
+            F.count(F.lit(1)).alias("preenchidas"),
+            F.bool_and(F.col("cell").rlike(NUMBER_PATTERN)).alias("numeric"),
+            F.min(parse_number("cell")).alias("low"),
+            F.max(parse_number("cell")).alias("high"),
+        )
+    )
+    named = heads.join(upload_problems(lines), ARQUIVO_ID, "left_anti").select(
+        ARQUIVO_ID, F.posexplode("colunas").alias("place", "coluna")
+    )
+    numeric = F.coalesce(F.col("numeric"), F.lit(True))
+    return named.join(filled, [ARQUIVO_ID, "place"], "left").select(
+        ARQUIVO_ID,
+        (F.col("place") + 1).alias("posicao"),
+        "coluna",
+        F.when(numeric, F.lit("numero")).otherwise(F.lit("texto")).alias("tipo"),
+        F.coalesce("preenchidas", F.lit(0)).cast("long").alias("preenchidas"),
+        F.when(numeric, F.col("low")).alias("minimo"),
+        F.when(numeric, F.col("high")).alias("maximo"),
+    )
+
+
 def coerce_upload(parsed: DataFrame) -> DataFrame:
     """Parse the known numeric plan columns of uploaded cells; columns the file lacks stay null.
 
