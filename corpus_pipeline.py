@@ -30,8 +30,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut what earlier documents already say; documents of which nothing is left go."""
-    cut = repeats.without_repeats(docs, "doc_id").withColumn(
-        "text", F.when(F.col("n_removed") > 0, repeats.readable(F.col("kept"))).otherwise(F.col("text"))
+    cut = repeats.without_repeats(docs, "doc_id", as_text=True).withColumn(
+        "text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     )
     left = cut.where((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0))
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)

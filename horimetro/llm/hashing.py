@@ -16,6 +16,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 # One random 64-bit value per byte value, fixed by the seed.
 _BYTE_VALUES = np.random.default_rng(20260131).integers(1, 1 << 63, 256, dtype=np.uint64)
+# Longer tables of powers are made anew each time, so idle workers stay small.
+_KEPT_POWERS = 1 << 20
 _powers = {1: np.ones(1, dtype=np.uint64)}
 
 
@@ -31,10 +33,12 @@ def powers(base: int, n: int) -> np.ndarray:
     have = _powers.get(base)
     if have is None or len(have) < n:
         size = 1 << max(12, int(n).bit_length())
+        keep = size <= _KEPT_POWERS
+        size = size if keep else n
         have = np.full(size, base & _MASK, dtype=np.uint64)
         have[0] = 1
         have = np.multiply.accumulate(have)
-        if size <= 1 << 22:
+        if keep:
             _powers[base] = have
     return have[:n]
 

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
@@ -246,13 +246,14 @@ def _open(rows: bytes, id_column: str, text: str) -> tuple[pa.Table, np.ndarray,
     return table, ids, data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_column: str, text: str = "text", as_text: bool = False) -> DataFrame:
     """Every row of ``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay.
 
     Strings are compared within the input as it is, never across two texts, and also
     where they overlap.  The document with the smallest id keeps its copy; rows with
     equal ids don't remove from each other.  Null texts count as empty.  The text
-    column itself stays unchanged.
+    column itself stays unchanged.  With ``as_text``, ``kept`` is the text that the
+    bytes make; what is left of characters that were cut through goes too.
     """
     spark = docs.sparkSession
     targets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -393,7 +394,7 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
     out = StructType([*docs.schema.fields])
     for name in ("n_bytes", "n_removed", "n_spans"):
         out = out.add(name, LongType())
-    out = out.add("kept", BinaryType())
+    out = out.add("kept", StringType() if as_text else BinaryType())
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
         table, _, data, offsets = _open(texts["rows"][0].as_py(), id_column, text)
@@ -417,25 +418,16 @@ def without_repeats(docs: DataFrame, id_column: str, text: str = "text") -> Data
         opens[offsets[:-1][np.diff(offsets) > 0]] = gone[offsets[:-1][np.diff(offsets) > 0]]
         sums = [np.concatenate([[0], np.cumsum(x, dtype=np.int32)]).astype(np.int32)[offsets].astype(np.int64) for x in (gone, opens)]
         left = offsets - sums[0]
-        kept = data[~gone].tobytes()
+        whole = data[~gone].tobytes()
+        kept = [whole[a:b] for a, b in zip(left[:-1], left[1:], strict=True)]
         added = {
             "n_bytes": np.diff(offsets),
             "n_removed": np.diff(sums[0]),
             "n_spans": np.diff(sums[1]),
-            "kept": pa.array([kept[a:b] for a, b in zip(left[:-1], left[1:], strict=True)], pa.binary()),
+            "kept": pa.array([b.decode("utf-8", "ignore") for b in kept], pa.string()) if as_text else pa.array(kept, pa.binary()),
         }
         for name, values in added.items():
             table = table.append_column(name, pa.array(values))
         return table
 
     return texts.cogroup(marks.groupBy("portion")).applyInArrow(cut, out)
-
-
-def readable(kept: Column) -> Column:
-    """Text of the bytes that stay; what is left of characters that were cut through goes too."""
-
-    @F.arrow_udf(StringType())
-    def decoded(column: pa.Array) -> pa.Array:
-        return pa.array([b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())
-
-    return decoded(kept)
