@@ -20,6 +20,7 @@ from horimetro.operators.allocation import coerce_allocation_columns
 from horimetro.operators.cleaning import clean_hours
 from horimetro.sources.store import TableStore
 from horimetro.sources.uploads import (
+    UnreadableFile,
     coerce_upload,
     latest_upload,
     parse_uploads,
@@ -119,19 +120,15 @@ def load_allocation_upload(store: TableStore, lines: DataFrame) -> DataFrame:
 def load_allocation_file(store: TableStore, path: str) -> DataFrame:
     """Read a plan CSV file (delimiter guessed from its first line), coerce it and replace the stored plan.
 
-    The file is parsed completely before anything is stored: a line with
+    The file is checked completely before anything is stored: a line with
     more cells than the header, or a header lacking a required column,
     raises :class:`RejectedUpload` and the old plan stays.
     """
-    cells = read_plan_csv(store.spark, path)
     try:
+        cells = read_plan_csv(store.spark, path)
         S.require_columns(cells, S.PLAN_REQUIRED, "plan file")
-        # Materialize every column: a count alone lets the CSV reader skip parsing the cells.
-        cells.write.format("noop").mode("overwrite").save()
-    except S.MissingColumnsError as err:
+    except (S.MissingColumnsError, UnreadableFile) as err:
         raise RejectedUpload(str(err)) from err
-    except Exception as err:
-        raise RejectedUpload(f"{path}: unreadable plan file ({type(err).__name__})") from err
     return load_allocation(store, cells)
 
 

@@ -21,8 +21,9 @@ file with very many lines is just a large key on the probe side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from horimetro import schema as S
 from horimetro.functions import parse_number
@@ -37,6 +38,7 @@ _OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 ARQUIVO_ID = "arquivo_id"
 LINHA = "linha"
 TEXTO = "texto"
+_MISFIT = "__linha_fora_do_padrao"
 
 
 def _count(text: Column, ch: str) -> Column:
@@ -229,18 +231,32 @@ def pick_delimiter(header: str) -> str:
     return DELIMITERS[counts.index(max(counts))]
 
 
-def read_plan_csv(spark, path: str) -> DataFrame:
+class UnreadableFile(ValueError):
+    """A line of the file has more cells than its header."""
+
+
+def read_plan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read one plan CSV file, guessing its delimiter from its first line.
 
     Only the first line reaches the driver (to pick the delimiter); the file
-    itself is read by Spark's CSV reader as text cells, with doubled quotes
-    unescaped, a leading byte-order mark dropped and empty fields as null.
-    Header names are lower-cased.  The reader fails on a line with more cells
-    than the header, so a caller can reject such a file before storing it.
+    itself is read by Spark's CSV reader, with doubled quotes unescaped, line
+    breaks kept within quotes, a leading byte-order mark dropped, empty fields as
+    null and short lines padded with nulls.  Header names are lower-cased.  The known
+    plan columns stay text; the others get the type that all their cells have.  A line
+    with more cells than the header raises :class:`UnreadableFile`.
     """
     first = spark.read.text(path).first()
-    header = (first[0] if first is not None else "").lstrip("\ufeff").rstrip("\r")
-    raw = spark.read.csv(
-        path, sep=pick_delimiter(header), header=True, escape='"', mode="FAILFAST", inferSchema=False
-    )
-    return raw.select([F.col(f"`{c}`").alias(c.lower()) for c in raw.columns])
+    delimiter = pick_delimiter((first[0] if first is not None else "").lstrip("\ufeff").rstrip("\r"))
+    options = {"sep": delimiter, "header": True, "escape": '"', "multiLine": True}
+    found = spark.read.csv(path, inferSchema=True, **options).schema
+    if not len(found):
+        return spark.createDataFrame([], found)
+    known = StructType([StructField(c.name, StringType() if c.name.lower() in S.PLAN_COLUMNS else c.dataType) for c in found])
+    # Spark keeps the text of lines that don't fit the header: short ones are fine, long ones are not.
+    text = StructType([*(StructField(c.name, StringType()) for c in found), StructField(_MISFIT, StringType())])
+    lines = spark.read.csv(path, schema=text, columnNameOfCorruptRecord=_MISFIT, **options)
+    cells = F.size(F.split(_MISFIT, _split_pattern(F.lit(delimiter)), -1))
+    long = lines.where(cells > len(found)).select(lines[0], _MISFIT).first()
+    if long is not None:
+        raise UnreadableFile(f"{path}: a line has more than {len(found)} cells: {long[_MISFIT][:80]!r}")
+    return spark.read.csv(path, schema=known, **options).toDF(*(c.name.lower() for c in found))

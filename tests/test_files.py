@@ -51,6 +51,31 @@ def test_plan_file_with_a_long_line_is_rejected(spark, scratch):
     assert store.read(S.PLAN_TABLE) is None
 
 
+@pytest.mark.parametrize("line", ["Ana;Alfa;50;160;", 'Ana;Alfa;50;"1;60";;'])
+def test_plan_line_with_extra_delimiters_is_rejected(spark, scratch, line):
+    path = os.path.join(scratch, "plano.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(f"PROFISSIONAL;CLIENTE;MES_ATUAL;HORAS_MES\nBia;Beta;25;40\n{line}\n")
+    with pytest.raises(ingest.RejectedUpload):
+        ingest.load_allocation_file(TableStore.fresh(spark, "test-files"), path)
+
+
+def test_plan_file_with_short_lines_line_breaks_and_extra_columns(spark, scratch):
+    path = os.path.join(scratch, "plano.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        # Made-up plan: a note over two lines, a short line and two columns that plans don't usually have.
+        f.write("PROFISSIONAL,CLIENTE,MES_ATUAL,HORAS_MES,OBSERVACAO,Nivel,Equipe\n")
+        f.write('Ana,Alfa,50,160,"um, dois\ntrês",3,Norte\n')
+        f.write("Bia,Beta,25%,040\n")
+    plan = ingest.load_allocation_file(TableStore.fresh(spark, "test-files"), path)
+    assert dict(plan.dtypes)["nivel"] == "int" and dict(plan.dtypes)["equipe"] == "string"
+    rows = plan.select("profissional", "mes_atual", "horas_mes", "observacao", "nivel", "equipe").orderBy("profissional")
+    assert [tuple(r) for r in rows.collect()] == [
+        ("Ana", 50.0, 160.0, "um, dois\ntrês", 3, "Norte"),
+        ("Bia", 0.0, 40.0, None, None, None),
+    ]
+
+
 def test_sheet_export_is_a_text_grid(spark, scratch):
     path = os.path.join(scratch, "horas.csv")
     with open(path, "w", encoding="utf-8") as f:
