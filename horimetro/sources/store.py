@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from horimetro import schema as S
 from horimetro.functions import format_stamp
 
+# Partition column of tables that grow by batches; readers of the table never see it.
+BATCH = "lote"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -87,7 +90,7 @@ class TableStore:
         """The whole table, or ``None`` when it was never written ("no data")."""
         if not self.exists(name):
             return None
-        return self.spark.table(self.qualified(name))
+        return self.spark.table(self.qualified(name)).drop(BATCH)
 
     def scan(self, name: str) -> DataFrame:
         """The whole table; a table that was never written reads as no rows (and no columns)."""
@@ -123,6 +126,32 @@ class TableStore:
         if partition_by:
             self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
 
+    def append_batch(self, df: DataFrame, name: str, batch: str) -> None:
+        """Add the rows of ``df`` to table ``name`` as ``batch``, each batch once.
+
+        Adding the same batch again replaces its own rows, so a writer may repeat
+        its last batch after a failure.  A table stored by :meth:`overwrite` keeps its
+        rows and is laid out by batch from then on.
+        """
+        if df.isEmpty():
+            if not self.exists(name):
+                self.overwrite(df, name, allow_empty=True)
+            return
+        target = self.qualified(name)
+        if self.exists(name) and BATCH in self.spark.table(target).columns:
+            columns = ", ".join(_quote(c) for c in self.read(name).columns)
+            df.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {target} PARTITION ({BATCH} = '{batch}') SELECT {columns} FROM {{rows}}", rows=df
+            )
+            self.spark.catalog.refreshTable(target)
+            return
+        rows = df.withColumn(BATCH, F.lit(batch))
+        if self.exists(name):
+            # Read in the session of ``df``: a stream's batches have their own.
+            stored = df.sparkSession.table(target)
+            rows = stored.withColumn(BATCH, F.lit("base")).unionByName(rows)
+        self.overwrite(rows, name, partition_by=(BATCH,))
+
     def tables(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)
 
@@ -130,7 +159,7 @@ class TableStore:
         """One row per stored table: ``tabela``, row count ``linhas`` and column count ``colunas``."""
         parts = []
         for name in self.tables():
-            table = self.spark.table(self.qualified(name))
+            table = self.read(name)
             parts.append(
                 table.agg(F.count(F.lit(1)).alias("linhas")).select(
                     F.lit(name).alias("tabela"), "linhas", F.lit(len(table.columns)).alias("colunas")
@@ -143,15 +172,16 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
-    def stamp_refresh(self, clock: _dt.datetime | str) -> DataFrame:
-        """Replace the stamp table by one row holding ``clock`` (local time of the session).
+    def stamp_refresh(self, clock: _dt.datetime | str | None = None) -> DataFrame:
+        """Replace the stamp table by one row holding ``clock`` (local time of the session), or the current time.
 
         Call it only after the hours table was written.  Returns the stored
         stamp with its printed form ``updated_at_txt``.
         """
         if isinstance(clock, _dt.datetime):
             clock = clock.strftime("%Y-%m-%d %H:%M:%S.%f")
-        stamp = self.spark.range(1).select(F.to_timestamp(F.lit(clock)).alias("updated_at"))
+        moment = F.current_timestamp() if clock is None else F.to_timestamp(F.lit(clock))
+        stamp = self.spark.range(1).select(moment.alias("updated_at"))
         # Exactly one row by construction, so no emptiness check (and no extra job) is needed.
         self.overwrite(stamp, S.STAMP_TABLE, allow_empty=True)
         stored = self.read(S.STAMP_TABLE)
