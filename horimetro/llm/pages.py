@@ -9,6 +9,7 @@ its menu still gives its article.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -44,6 +45,21 @@ BOXES = {
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "form"}
 _VOID = {"img", "br", "hr", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track", "param"}
 
+# End tags that HTML lets a page leave out: a start tag ends the open elements named first,
+# but none outside the nearest of those named second.
+_CELLS, _ROWS = ("td", "th"), ("thead", "tbody", "tfoot")
+_ENDS = {
+    "li": (("li",), ("ul", "ol")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(_CELLS, (_CELLS, ("table",))),
+    "tr": (("tr", *_CELLS), ("table",)),
+    **dict.fromkeys(_ROWS, ((*_ROWS, "tr", *_CELLS), ("table",))),
+    **dict.fromkeys(
+        "address article aside blockquote center details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split(),
+        (("p",), _CELLS),
+    ),
+}
+
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>",
@@ -90,7 +106,8 @@ def parse(html: str) -> Page:
     """Blocks of text with white space collapsed and references decoded, in their containers."""
     page = Page()
     containers, blocks = page.containers, page.blocks
-    stack: list[tuple[str, int]] = []  # open containers and skipped elements
+    stack: list[tuple[str, int]] = []  # open elements, each with the container around it
+    places: dict[str, list[int]] = defaultdict(list)  # where each tag name stands on the stack
     here, skipping, links = 0, False, 0
     text: list[str] = []
     linked = 0
@@ -105,6 +122,14 @@ def parse(html: str) -> Page:
                 containers[here].score += max(0, len(words) - 2 * linked)
         linked = 0
 
+    def close(depth: int) -> None:
+        nonlocal here, skipping
+        here = stack[depth][1]
+        skipping = containers[here].skipped
+        for name, _ in stack[depth:]:
+            places[name].pop()
+        del stack[depth:]
+
     at = 0
     for tag in _TAG.finditer(html):
         if tag.start() > at and not skipping:
@@ -127,22 +152,27 @@ def parse(html: str) -> Page:
                 continue
             end_block()
         if tag[2]:
-            for depth in range(len(stack) - 1, max(-1, len(stack) - 50), -1):
-                if stack[depth][0] == name:
-                    here = containers[stack[depth][1]].parent
-                    del stack[depth:]
-                    skipping = containers[here].skipped
-                    break
+            if places[name]:
+                close(places[name][-1])
             continue
+        if name in _ENDS:
+            ended, bounds = _ENDS[name]
+            inner = max((places[b][-1] for b in bounds if places[b]), default=-1)
+            left_open = [places[e][-1] for e in ended if places[e] and places[e][-1] > inner]
+            if left_open:
+                close(min(left_open))
         label, boxed = _label(name, tag[4])
         boxed |= name in SKIPPED
         # The header of a page is a box; that of an article holds its title.
-        boxed |= name == "header" and not any(n in ("article", "main") for n, _ in stack)
-        if (boxed or name in CONTAINERS) and name not in _VOID and not tag[4].endswith("/"):
+        boxed |= name == "header" and not (places["article"] or places["main"])
+        if name in _VOID or tag[4].endswith("/"):
+            continue
+        places[name].append(len(stack))
+        stack.append((name, here))
+        if boxed or name in CONTAINERS:
             path = "/".join([*containers[here].path.split("/")[1 - PATH_DEPTH :], label]) if here else label
             containers.append(Container(path, here, skipping or boxed))
             here = len(containers) - 1
-            stack.append((name, here))
             skipping = containers[here].skipped
             links = 0
     if not skipping:

@@ -162,6 +162,22 @@ def test_main_text_follows_the_host(spark):
     assert (got[10], got[11]) == ("", "only text") and len(got) == len(rows)
 
 
+def _own_text(html):
+    """Main text of a page that is alone on its host."""
+    page = pages.parse(html)
+    return pages.main_text(page, [page.containers[pages.best_container(page)].path])
+
+
+def test_open_table_cells_end_with_their_table():
+    calendar = "<nav><table>" + "<tr>" + "<td>1<th>2" * 60 + "</table></nav>"
+    assert _own_text(f"<body>{calendar}<article><p>The story.</article>") == "The story."
+    deep = "<aside>" + "<div>" * 80 + "x</aside>"
+    assert _own_text(f"<body>{deep}<article><p>The story.</article>") == "The story."
+    # A start tag ends what HTML lets it end, and nothing outside an inner table.
+    assert _own_text("<article><p class='share'>Share<p>The story.</article>") == "The story."
+    assert _own_text("<table><tr><td class='menu'><table><tr><td>a</table>b<td>The story.</table>") == "The story."
+
+
 def test_archives_round_trip(spark, scratch):
     body = b"<p>" + b"x" * 200 + b"\r\n\r\nWARC/1.1\r\n"
     about = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
