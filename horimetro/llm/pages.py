@@ -49,6 +49,7 @@ _VOID = {"img", "br", "hr", "input", "meta", "link", "source", "wbr", "area", "b
 # but none outside the nearest of those named second.
 _CELLS, _ROWS = ("td", "th"), ("thead", "tbody", "tfoot")
 _ENDS = {
+    "a": (("a",), _CELLS),
     "li": (("li",), ("ul", "ol")),
     **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
     **dict.fromkeys(_CELLS, (_CELLS, ("table",))),
@@ -144,7 +145,8 @@ def parse(html: str) -> Page:
         if name in INLINE:
             if name == "a":
                 links = max(0, links - 1) if tag[2] else links + 1
-            if tag[2] or not _label(name, tag[4])[1]:
+            # Only boxes are elements of their own here, and what could be taken for their end.
+            if not places[name] and (tag[2] or not _label(name, tag[4])[1]):
                 continue
         if not skipping:
             if name == "br":

@@ -178,6 +178,12 @@ def test_open_table_cells_end_with_their_table():
     assert _own_text("<table><tr><td class='menu'><table><tr><td>a</table>b<td>The story.</table>") == "The story."
 
 
+def test_text_goes_on_after_a_boxed_span():
+    byline = "<p>By Ann <span class='comments-link'><span>3</span> comments</span> today <i class='fa fa-share'></i>at noon</p>"
+    assert _own_text(f"<article>{byline}<p>The story.</article>") == "By Ann today at noon The story."
+    assert _own_text("<article><p>See <a class='related' href='/x'>this</a> too.<p>The story.</article>") == "See too. The story."
+
+
 def test_archives_round_trip(spark, scratch):
     body = b"<p>" + b"x" * 200 + b"\r\n\r\nWARC/1.1\r\n"
     about = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
