@@ -25,7 +25,7 @@ WINNING_SHARE = 0.1
 PATH_DEPTH = 6
 
 # Elements whose content never belongs to the main text.
-SKIPPED = {"nav", "footer", "aside", "form", "button", "select", "textarea", "svg", "iframe", "object", "dialog", "menu"}
+SKIPPED = {"nav", "footer", "aside", "button", "select", "textarea", "svg", "iframe", "object", "dialog", "menu"}
 # Elements whose content is not markup, up to their own end tag.
 RAW = "script|style|noscript|template|title|textarea|iframe|svg"
 # Elements that hold other blocks; only these make up paths.
@@ -35,7 +35,11 @@ INLINE = {
     "label", "mark", "q", "ruby", "rb", "rt", "rp", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
     "u", "var", "wbr",
 }
-# Words in a class or id that mark boxes around the main text.
+# Elements that are no boxes, whatever their class says.
+_PAGE = {"html", "body", "main", "article"}
+# Articles with less than this share of a page's text are teasers or comments.
+LEAST_ARTICLE = 0.2
+# Words in a class or id that mark boxes around the main text, or the layout of what holds it.
 BOXES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
@@ -72,11 +76,16 @@ _WORD = re.compile(r"[a-z]+")
 
 @dataclass
 class Container:
-    """An element that holds blocks: its path, its parent, and what its own text is worth."""
+    """An element that holds blocks: its path, its parent, and what its own text is worth.
 
+    ``boxed`` elements look like boxes around the main text by their name or classes.
+    """
+
+    tag: str
     path: str
     parent: int
     skipped: bool
+    boxed: bool = False
     score: float = 0.0
 
 
@@ -84,7 +93,7 @@ class Container:
 class Page:
     """Containers in page order, and text blocks as (container, text)."""
 
-    containers: list[Container] = field(default_factory=lambda: [Container("", -1, False)])
+    containers: list[Container] = field(default_factory=lambda: [Container("", "", -1, False)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
@@ -103,6 +112,46 @@ def _label(tag: str, attributes: str) -> tuple[str, bool]:
     return f"{tag}.{classes}" if classes else tag, boxed
 
 
+def _sums(containers: list[Container], own: list[float]) -> list[float]:
+    """What each container holds with all that is in it."""
+    total = list(own)
+    for i in range(len(total) - 1, 0, -1):
+        total[containers[i].parent] += total[i]
+    return total
+
+
+def _skip_boxes(page: Page) -> None:
+    """Skip what looks like a box, unless it holds the page's article or most of its text."""
+    containers = page.containers
+    if not any(c.boxed for c in containers):
+        return
+    held = _sums(containers, [c.score for c in containers])
+    # The page's article is the first one that is neither a comment nor a teaser by its class and place.
+    article = main = 0
+    within = [False] * len(containers)
+    for i, c in enumerate(containers):
+        within[i] = i > 0 and (within[c.parent] or (c.boxed and c.tag not in _PAGE))
+        if held[i] and not c.skipped:
+            article = article or i * (c.tag == "article" and not (c.boxed and within[i]))
+            main = main or i * (c.tag == "main")
+    around = {0}
+    for i in (article, main):
+        while i > 0:
+            around.add(i)
+            i = containers[i].parent
+    inside = [False] * len(containers)
+    for i, c in enumerate(containers):
+        inside[i] = article > 0 and (i == article or (i > 0 and inside[c.parent]))
+        if c.boxed and c.tag not in _PAGE and i not in around:
+            # Long comments below or in an article are a box all the same.
+            other = held[article] - held[i] * inside[i] if 0 < article < i else 0
+            c.skipped |= 2 * held[i] <= held[0] or other >= LEAST_ARTICLE * held[0]
+        c.skipped |= i > 0 and containers[c.parent].skipped
+        if c.skipped:
+            c.score = 0.0
+    page.blocks = [(i, words) for i, words in page.blocks if not containers[i].skipped]
+
+
 def parse(html: str) -> Page:
     """Blocks of text with white space collapsed and references decoded, in their containers."""
     page = Page()
@@ -164,22 +213,23 @@ def parse(html: str) -> Page:
             if left_open:
                 close(min(left_open))
         label, boxed = _label(name, tag[4])
-        boxed |= name in SKIPPED
+        boxed |= name == "form"
         # The header of a page is a box; that of an article holds its title.
         boxed |= name == "header" and not (places["article"] or places["main"])
         if name in _VOID or tag[4].endswith("/"):
             continue
         places[name].append(len(stack))
         stack.append((name, here))
-        if boxed or name in CONTAINERS:
+        if boxed or name in SKIPPED or name in CONTAINERS:
             path = "/".join([*containers[here].path.split("/")[1 - PATH_DEPTH :], label]) if here else label
-            containers.append(Container(path, here, skipping or boxed))
+            containers.append(Container(name, path, here, skipping or name in SKIPPED, boxed))
             here = len(containers) - 1
             skipping = containers[here].skipped
             links = 0
     if not skipping:
         text.append(html[at:])
         end_block()
+    _skip_boxes(page)
     return page
 
 

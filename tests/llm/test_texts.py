@@ -184,6 +184,21 @@ def test_text_goes_on_after_a_boxed_span():
     assert _own_text("<article><p>See <a class='related' href='/x'>this</a> too.<p>The story.</article>") == "See too. The story."
 
 
+def test_layout_words_do_not_skip_the_article():
+    story = "<p>" + "The story. " * 9 + "</p>"
+    around = "<body class='has-sidebar'>{}<div class='sidebar'>Read more</div></body>"
+    for html in (
+        f"<div class='content no-sidebar'>{story}</div>",
+        f"<div class='content no-sidebar'><article>{story}</article></div>",
+        f"<article class='post comments-open'>{story}</article>",
+        f"<form id='page'><div class='main-menu'>Home</div>{story}</form>",
+        f"<article>{story}<div class='comments'>{'<p>I agree.' * 15}</div></article>",
+        f"<main><div class='no-sidebar'>{story}</div><div id='comments'><article class='comment'>{'I agree. ' * 9}</article></div></main>",
+        f"<div class='no-sidebar'><article>{story}</article></div><div id='comments'><article>{'I agree. ' * 15}</article></div>",
+    ):
+        assert _own_text(around.format(html)) == ("The story. " * 9).strip(), html
+
+
 def test_archives_round_trip(spark, scratch):
     body = b"<p>" + b"x" * 200 + b"\r\n\r\nWARC/1.1\r\n"
     about = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
