@@ -39,6 +39,8 @@ INLINE = {
 _PAGE = {"html", "body", "main", "article"}
 # Articles with less than this share of a page's text are teasers or comments.
 LEAST_ARTICLE = 0.2
+# Share of the article text that the container of the main text holds at least.
+NEARLY_ALL = 0.9
 # Words in a class or id that mark boxes around the main text, or the layout of what holds it.
 BOXES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
@@ -87,6 +89,7 @@ class Container:
     skipped: bool
     boxed: bool = False
     score: float = 0.0
+    titles: int = 0
 
 
 @dataclass
@@ -148,7 +151,7 @@ def _skip_boxes(page: Page) -> None:
             c.skipped |= 2 * held[i] <= held[0] or other >= LEAST_ARTICLE * held[0]
         c.skipped |= i > 0 and containers[c.parent].skipped
         if c.skipped:
-            c.score = 0.0
+            c.score, c.titles = 0.0, 0
     page.blocks = [(i, words) for i, words in page.blocks if not containers[i].skipped]
 
 
@@ -170,6 +173,7 @@ def parse(html: str) -> Page:
             if words:
                 blocks.append((here, words))
                 containers[here].score += max(0, len(words) - 2 * linked)
+                containers[here].titles += bool(places["h1"])
         linked = 0
 
     def close(depth: int) -> None:
@@ -234,11 +238,24 @@ def parse(html: str) -> Page:
 
 
 def best_container(page: Page) -> int:
-    """The container with the most text of its own, plus half of what stands one level below."""
-    total = [c.score for c in page.containers]
-    for i in range(len(total) - 1, 0, -1):
-        total[page.containers[i].parent] += page.containers[i].score / 2
-    return max(range(len(total)), key=lambda i: (total[i], -i))
+    """The smallest container with nearly all article text and its titles, or the article or main element around it.
+
+    Pages without article and main elements, or with little text in them, count all their text.
+    """
+    containers = page.containers
+    outer = [0] * len(containers)  # the outermost article or main element around each container
+    for i, c in enumerate(containers):
+        outer[i] = (i and outer[c.parent]) or i * (c.tag in ("article", "main"))
+    whole = sum(c.score for c in containers)
+    if not whole:
+        return 0
+    counted = [o > 0 for o in outer]
+    if sum(c.score for c, yes in zip(containers, counted, strict=True) if yes) < LEAST_ARTICLE * whole:
+        counted = [True] * len(containers)
+    text = _sums(containers, [c.score * yes for c, yes in zip(containers, counted, strict=True)])
+    titles = _sums(containers, [c.titles * yes for c, yes in zip(containers, counted, strict=True)])
+    best = max(i for i in range(len(containers)) if text[i] >= NEARLY_ALL * text[0] and titles[i] == titles[0])
+    return outer[best] or best
 
 
 def main_text(page: Page, paths: list[str]) -> str:

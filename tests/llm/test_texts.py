@@ -199,6 +199,16 @@ def test_layout_words_do_not_skip_the_article():
         assert _own_text(around.format(html)) == ("The story. " * 9).strip(), html
 
 
+def test_title_lead_and_all_sections_are_kept():
+    long = "The story. " * 30
+    want = f"Title Lead {long}{long}End."
+    parts = f"<h1>Title</h1><p>Lead</p><div class='body'>{long}</div><div class='more'>{long}</div><p>End.</p>"
+    assert _own_text(f"<body><div>Other</div><article>{parts}</article></body>") == want
+    assert _own_text(f"<body><div class='page'>{parts}</div></body>") == want
+    assert _own_text(f"<body><article class='a'>{long}</article><article class='b'>{long}</article></body>") == (long * 2).strip()
+    assert _own_text(f"<body><div><h1>Title</h1></div><div class='body'>{long}</div></body>") == f"Title {long}".strip()
+
+
 def test_archives_round_trip(spark, scratch):
     body = b"<p>" + b"x" * 200 + b"\r\n\r\nWARC/1.1\r\n"
     about = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
