@@ -32,6 +32,7 @@ class PermutationIndex:
         by_pivot = np.argsort(orders, axis=None, kind="stable")
         self.rows = by_pivot // self.posted
         self.places = (by_pivot % self.posted).astype(np.int32)
+        self.id_ranks = np.argsort(np.argsort(ids, kind="stable"))
         self.starts = np.searchsorted(orders.ravel()[by_pivot], np.arange(len(pivots) + 1))
 
     def _order(self, matrix: np.ndarray) -> np.ndarray:
@@ -56,7 +57,8 @@ class PermutationIndex:
         shared = np.bincount(rows, self.posted - np.maximum(places, own), minlength=len(self.ids))
         shared[self.ids == query_id] = -1
         most = max(LEAST_RERANKED, int(RERANKED * len(self.ids)))
-        kept = np.argpartition(-shared, most)[:most] if most < len(shared) else np.arange(len(shared))
+        # Of equal sums the smaller ids are kept, as among equal scores.
+        kept = np.argpartition(self.id_ranks - shared * len(shared), most)[:most] if most < len(shared) else np.arange(len(shared))
         kept = kept[self.ids[kept] != query_id]
         close = self.matrix[kept] @ vector
         if len(kept) > self.k:

@@ -34,3 +34,12 @@ def test_nearest_vectors(spark, whole):
         hits.append((found.score >= scores[best[-1]] - 1e-9).mean())
     assert np.mean(hits) >= 0.9 and set(got.query_id) == set(range(0, 900, 20))
     assert search(vectors.where("false"), vectors.where("false"), 10).isEmpty()
+
+
+def test_smallest_ids_win_among_many_equal_vectors():
+    rng = np.random.default_rng(5)
+    ids = rng.permutation(5000)
+    matrix = np.tile(np.float32([1, 2, 3, 4]), (5000, 1))
+    pivots = rng.normal(size=(100, 5)).astype(np.float32)
+    index = neighbours.PermutationIndex(ids, matrix, pivots, 30**0.5, 20)
+    assert ids[index.nearest(matrix[0], 3)[0]].tolist() == [i for i in range(21) if i != 3]
