@@ -6,6 +6,7 @@ Texts are joined into byte blocks of bounded size, so memory follows the block
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -136,3 +137,23 @@ def shingle_sets(
     keep[1:] = (total[1:] != total[:-1]) | (owner[1:] != owner[:-1])
     total, owner = total[keep], owner[keep]
     return total, np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))])
+
+
+def set_digests(
+    data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, ends: np.ndarray, words: int = 5
+) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits, in two arrays, that tell apart the shingle sets made by :func:`shingle_sets`.
+
+    Texts with a single shingle are told apart by its words, since one equal hash would join them.
+    """
+    size = np.diff(ends)
+    first, second = np.zeros(len(size), np.uint64), np.zeros(len(size), np.uint64)
+    filled = np.flatnonzero(size)
+    if len(filled):
+        first[filled] = np.add.reduceat(mix(hashes), ends[:-1][filled])
+        second[filled] = np.add.reduceat(mix(hashes ^ np.uint64(_BASE)), ends[:-1][filled])
+    for i in np.flatnonzero(size == 1):
+        shingle = data[offsets[i] : offsets[i + 1]].tobytes().lower().split(None, words)[:words]
+        digest = hashlib.sha256(b" ".join(shingle)).digest()
+        first[i], second[i] = np.frombuffer(digest, np.uint64, 2)
+    return first, second

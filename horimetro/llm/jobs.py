@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horimetro.llm import batching, exact_search, language, neighbours, pages, repeats, sharding, similar, tokens
+from horimetro.llm import alignment, batching, exact_search, language, minhash, neighbours, pages, repeats, sharding, similar, tokens
 from horimetro.llm.vectors import usable
 
 SHARDS = 40
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +106,24 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document at 75 percent of shared five-word n-grams."""
     return similar.similar_groups(read_documents(spark, data_dir), "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document at 85 percent of shared five-word n-grams, and which one stays."""
+    return minhash.near_duplicates(read_documents(spark, data_dir), "doc_id")
+
+
+def compare_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece model line up in every document.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``; both files are
+    read here and sent to the executors.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_VOCABULARY), encoding="utf-8") as file:
+        vocabulary = file.read()
+    with open(os.path.join(folder, PIECE_MODEL), "rb") as file:
+        model = file.read()
+    aligned = alignment.align_tokens(read_documents(spark, data_dir), "doc_id", vocabulary, model)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
