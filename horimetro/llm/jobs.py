@@ -45,8 +45,8 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
         vocabulary = file.read()
-    ids = read_documents(spark, data_dir).select("doc_id", tokens.encode("text", vocabulary).alias("ids"))
-    both = ids.withColumn("decoded", tokens.decode("ids", vocabulary))
+    both = read_documents(spark, data_dir).select("doc_id", tokens.round_trip("text", vocabulary).alias("both"))
+    both = both.select("doc_id", "both.ids", F.col("both.text").alias("decoded"))
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

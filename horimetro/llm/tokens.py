@@ -28,7 +28,9 @@ _SPACE_RUN = regex.compile(f"[{_SPACES}]+")
 _WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACES}\p{{L}}\p{{N}}]+")
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 # A worker keeps the ids of so many distinct runs without white space, each of at most so many characters.
-CACHED_CHUNKS, CACHED_LENGTH = 600_000, 40
+CACHED_CHUNKS, CACHED_LENGTH = 150_000, 40
+# Likewise, whether so many pairs of tokens may stand side by side.
+CACHED_PAIRS = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -62,9 +64,6 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         size = max([*vocab.values(), *self.special.values()]) + 1
-        names = [""] * size
-        for piece, i in [*vocab.items(), *self.special.items()]:
-            names[i] = piece
         pieces = {symbols(p): i for p, i in vocab.items() if p not in self.special}
         self.rank = [-1] * size
         self.halves: list[tuple[int, int]] = [(-1, -1)] * size
@@ -84,10 +83,6 @@ class WordEncoder:
         self.matches.make_automaton()
         self.fits: dict[tuple[int, int], bool] = {}
         self.chunks: dict[str, bytes] = {}
-        # Decoding: every token's text, followed by the joining space, in one table with offsets.
-        coded = [n.encode() + b" " for n in names]
-        self.table = np.frombuffer(b"".join(coded), dtype=np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(c) for c in coded])])
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging by rank leaves ``left`` and ``right`` side by side.
@@ -113,7 +108,7 @@ class WordEncoder:
             else:
                 before = self.rank[right] + 1
                 right = self.halves[right][0]
-        if len(self.fits) > 1_000_000:
+        if len(self.fits) >= CACHED_PAIRS:
             self.fits.clear()
         self.fits[key] = fits
         return fits
@@ -183,6 +178,20 @@ class WordEncoder:
         parts.append(self._segment(text[at:]))
         return np.frombuffer(b"".join(parts), dtype=np.int32)
 
+
+class TokenTexts:
+    """Every token's text, followed by the joining space, in one table with offsets."""
+
+    def __init__(self, vocabulary: str):
+        spec = json.loads(vocabulary)
+        ids = {**spec["model"]["vocab"], **{t["content"]: t["id"] for t in spec["added_tokens"]}}
+        names = [""] * (max(ids.values()) + 1)
+        for piece, i in ids.items():
+            names[i] = piece
+        coded = [n.encode() + b" " for n in names]
+        self.table = np.frombuffer(b"".join(coded), dtype=np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(c) for c in coded])])
+
     def decode(self, ids: np.ndarray) -> bytes:
         """Texts of the tokens joined by one space, cut from the table by offset."""
         if not len(ids):
@@ -193,15 +202,28 @@ class WordEncoder:
         return self.table[np.arange(ends[-1]) + np.repeat(start - ends + size, size)][:-1].tobytes()
 
 
-_encoders: dict[str, WordEncoder] = {}
+_built: dict[type, tuple[str, object]] = {}
 
 
-def _encoder(vocabulary: str) -> WordEncoder:
+def _once(kind: type, vocabulary: str):
+    """``kind`` built from the vocabulary; a worker keeps the last one of each kind."""
     key = hashlib.sha256(vocabulary.encode()).hexdigest()
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(vocabulary)
-    return _encoders[key]
+    if _built.get(kind, ("",))[0] != key:
+        _built[kind] = key, kind(vocabulary)
+    return _built[kind][1]
+
+
+def _encode(texts: pa.Array, vocabulary: str) -> pa.ListArray:
+    encoder = _once(WordEncoder, vocabulary)
+    ids = [encoder.encode(t or "") for t in texts.to_pylist()]
+    offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.zeros(0, np.int32))
+
+
+def _decode(ids: pa.ListArray, vocabulary: str) -> pa.Array:
+    table = _once(TokenTexts, vocabulary)
+    offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
+    return pa.array([table.decode(flat[a:b]).decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string())
 
 
 def encode(text: Column | str, vocabulary: str) -> Column:
@@ -213,10 +235,7 @@ def encode(text: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        ids = [encoder.encode(t or "") for t in texts.to_pylist()]
-        offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.zeros(0, np.int32))
+        return _encode(texts, vocabulary)
 
     # Spark may otherwise run the encoder again for every column that uses the ids.
     return ids_of.asNondeterministic()(text)
@@ -227,8 +246,17 @@ def decode(ids: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def text_of(column: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        offsets, flat = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
-        return pa.array([encoder.decode(flat[a:b]).decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string())
+        return _decode(column, vocabulary)
 
     return text_of(ids)
+
+
+def round_trip(text: Column | str, vocabulary: str) -> Column:
+    """``ids`` as by :func:`encode` and, decoded from them in the same worker, ``text``."""
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], ["ids", "text"])
+
+    return both.asNondeterministic()(text)

@@ -96,6 +96,14 @@ def test_similar_groups_match_brute_force(docs, empty):
     assert similar.similar_groups(empty, "doc_id").isEmpty()
 
 
+def test_short_texts_with_nothing_in_common_stay_apart(spark):
+    # The n-grams of the first two agree in 48 bits of their hashes.
+    rows = [(1, "04229932"), (2, "06690855"), (3, "a b C d e"), (4, "A b c d e"), (5, "a b c d"), (6, "z z z z z z"), (7, "z z z z z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.component_id for r in similar.similar_groups(docs, "doc_id").collect()}
+    assert got == {1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 6, 7: 6}
+
+
 def test_tokens_match_the_tokenizers_library(spark, docs):
     from tokenizers import Tokenizer
 
@@ -104,10 +112,10 @@ def test_tokens_match_the_tokenizers_library(spark, docs):
     with open(path, encoding="utf-8") as file:
         vocabulary = file.read()
     more = spark.createDataFrame([("It's <|endoftext|>a TEST!! 123",), ("ΑΣ İé́ don't",), ("tionthanther" * 30,)], "text string")
-    rows = docs.select("text").union(more).select("text", tokens.encode("text", vocabulary).alias("ids"))
+    rows = docs.select("text").union(more).select("text", tokens.encode("text", vocabulary).alias("ids"), tokens.round_trip("text", vocabulary).alias("both"))
     for r in rows.withColumn("back", tokens.decode("ids", vocabulary)).collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
-        assert (r.ids, r.back) == (ids, library.decode(ids, skip_special_tokens=False))
+        assert (r.ids, r.back) == tuple(r.both) == (ids, library.decode(ids, skip_special_tokens=False))
 
 
 def test_shards_are_even_and_gapless(docs, empty):
