@@ -20,15 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horimetro.llm.components import connected_components
-from horimetro.llm.hashing import blocks, mix, shingle_sets, text_buffers
+from horimetro.llm.hashing import blocks, set_digests, shingle_sets, text_buffers
 from horimetro.sources.store import stage
 
 # Texts are counted in portions of at most so many bytes and rows.
-PORTION_BYTES, PORTION_ROWS = 1 << 23, 50_000
+PORTION_BYTES, PORTION_ROWS = 1 << 21, 50_000
 # Most n-grams that one side of a comparison task holds; larger groups are dealt over more tasks.
 BLOCK_GRAMS = 1 << 20
 _PARTS = 32
-_POSTED = "target int, portion long, ids binary, owners binary, sizes binary, grams binary, counts binary"
+_POSTED = "target int, portion long, ids binary, owners binary, sizes binary, digests binary, grams binary"
 
 
 def pack(grams: np.ndarray, *more: np.ndarray) -> bytes:
@@ -50,6 +50,17 @@ def unpack(data: bytes, *types: type) -> list[np.ndarray]:
     return out
 
 
+def packed_set(grams: np.ndarray) -> bytes:
+    """48-bit values in their order, six bytes each."""
+    return np.ascontiguousarray(grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def unpacked_set(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<i8").ravel()
+
+
 def required_overlap(size: np.ndarray, percent: int) -> np.ndarray:
     """Fewest n-grams that a set of ``size`` must share with any set that it links to."""
     return -(-size * percent // 100)
@@ -59,7 +70,7 @@ def _portions(words: int, targets: int):
     """Reads texts and posts each portion's n-grams by range, with the portion's documents."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("target", pa.int32()), ("portion", pa.int64()), *((n, pa.binary()) for n in ("ids", "owners", "sizes", "grams", "counts"))])
+        schema = pa.schema([("target", pa.int32()), ("portion", pa.int64()), *((n, pa.binary()) for n in ("ids", "owners", "sizes", "digests", "grams"))])
         number = 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -67,25 +78,24 @@ def _portions(words: int, targets: int):
             for a, b in [(x, min(x + PORTION_ROWS, b)) for a, b in blocks(offsets, PORTION_BYTES) for x in range(a, b, PORTION_ROWS)]:
                 portion = TaskContext.get().partitionId() << 32 | number
                 number += 1
-                hashes, sizes = [], []
+                hashes, sizes, digests = [], [], []
                 for c, d in blocks(offsets[a : b + 1]):
                     got, ends = shingle_sets(data, offsets[a + c : a + d + 1], words)
+                    digests.append(np.stack(set_digests(data, offsets[a + c : a + d + 1], got, ends, words), 1))
                     hashes.append(got >> np.uint64(16))
                     sizes.append(np.diff(ends))
                 grams, size = np.concatenate(hashes), np.concatenate(sizes)
                 # Texts with equal sets are posted once.
                 row = np.repeat(np.arange(b - a), size)
-                sums = np.zeros(b - a, np.uint64)
-                filled = np.flatnonzero(size)
-                if len(filled):
-                    sums[filled] = np.add.reduceat(mix(grams), (np.cumsum(size) - size)[filled])
-                _, first, owner = np.unique(np.stack([sums, size.astype(np.uint64)], 1), axis=0, return_index=True, return_inverse=True)
+                digest = np.concatenate(digests)
+                _, first, owner = np.unique(digest, axis=0, return_index=True, return_inverse=True)
                 owner = owner.ravel()
-                kept = (first[owner] == np.arange(b - a))[row]
+                # A text with a single n-gram links only to its equals, which the digests tell.
+                kept = ((first[owner] == np.arange(b - a)) & (size > 1))[row]
                 order = np.argsort(grams[kept], kind="stable")
                 grams, owners = grams[kept][order], owner[row[kept][order]].astype(np.uint16)
                 rows = [
-                    {"target": portion % targets, "portion": portion, "ids": ids[a:b].tobytes(), "owners": owner.astype(np.int32).tobytes(), "sizes": size.astype(np.int32).tobytes()}
+                    {"target": portion % targets, "portion": portion, "ids": ids[a:b].tobytes(), "owners": owner.astype(np.int32).tobytes(), "sizes": size.astype(np.int32).tobytes(), "digests": digest.tobytes()}
                 ]
                 target = (grams * np.uint64(targets) >> np.uint64(48)).astype(np.int64)
                 edges = np.searchsorted(target, np.arange(targets + 1))
@@ -106,7 +116,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         about = batch.filter(batch.column(2).is_valid())
         if about.num_rows:
             yield about
-        for portion, data in zip(batch.column(1).to_pylist(), batch.column(5).to_pylist(), strict=True):
+        for portion, data in zip(batch.column(1).to_pylist(), batch.column(6).to_pylist(), strict=True):
             if data is not None:
                 posted.append((portion, *unpack(data, np.uint16)))
     if not posted:
@@ -132,7 +142,8 @@ def _sets(percent: int):
 
     def join(table: pa.Table) -> pa.Table:
         about = table.filter(table["ids"].is_valid()).to_pylist()[0]
-        ids, owner, size = (np.frombuffer(about[k], t) for k, t in (("ids", np.int64), ("owners", np.int32), ("sizes", np.int32)))
+        kinds = {"ids": np.int64, "owners": np.int32, "sizes": np.int32, "digests": np.int64}
+        ids, owner, size, digest = (np.frombuffer(about[k], t) for k, t in kinds.items())
         parts = [unpack(g, np.uint16, np.uint32) for g in table["grams"].to_pylist() if g is not None]
         n = int(owner.max()) + 1
         least = np.full(n, np.iinfo(np.int64).max)
@@ -146,17 +157,32 @@ def _sets(percent: int):
         grams, owners, counts = grams[kept], owners[kept], counts[kept]
         order = np.lexsort((grams, counts, owners))
         ends = np.searchsorted(owners[order], np.arange(n + 1))
-        ranked = grams[order].astype(np.int64)
+        ranked = grams[order]
         # A text without words stays alone even if another such text is near.
         rep = np.where(size > 0, least[owner], ids)
-        first = (rep == ids) & able[owner]
+        first = (rep == ids) & (size > 0)
         # Repeated ids have one row with the set, so no group sees a set twice.
         seen = np.zeros(n, bool)
-        lists = []
+        sets, prefixes = [], []
         for i, o in enumerate(owner):
-            lists.append(ranked[ends[o] : ends[o + 1]] if first[i] and not seen[o] else None)
+            mine = ranked[ends[o] : ends[o + 1]] if first[i] and able[o] and not seen[o] else None
             seen[o] |= first[i]
-        return pa.table({"id": ids, "n_shingles": size.astype(np.int64), "copy_of": rep, "grams": pa.array(lists, pa.list_(pa.int64()))})
+            sets.append(None if mine is None else packed_set(mine))
+            # The n-grams that no other text has come first in the order and can't be shared.
+            rare = 0 if mine is None else len(mine) - required_overlap(int(size[i]), percent) + 1
+            prefixes.append(None if mine is None else mine[:rare].astype(np.int64))
+        keys = np.where(first[:, None], digest.reshape(-1, 2), 0)
+        return pa.table(
+            {
+                "id": ids,
+                "n_shingles": size.astype(np.int64),
+                "copy_of": rep,
+                "s1": pa.array(keys[:, 0], mask=~first),
+                "s2": pa.array(keys[:, 1], mask=~first),
+                "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+                "grams": pa.array(sets, pa.binary()),
+            }
+        )
 
     return join
 
@@ -229,18 +255,11 @@ def similar_groups(docs: DataFrame, id_column: str, text: str = "text", words: i
     targets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     portions = docs.select(F.col(id_column).cast("long"), text).mapInArrow(_portions(words, targets), _POSTED)
     counted = portions.repartitionById(targets, F.col("target")).mapInArrow(_count, _POSTED)
-    found = stage(
-        counted.groupBy("portion").applyInArrow(_sets(percent), "id long, n_shingles long, copy_of long, grams array<long>"), "shingle-sets"
-    )
-    # Texts of different portions with equal sets count as one from here on.  All
-    # n-grams of such a set are shared; a set with others of its own is keyed by its id.
-    whole = F.size("grams") == F.col("n_shingles")
-    keys = {
-        "s1": F.when(whole, F.xxhash64(F.array_sort("grams"))).otherwise(F.col("id")),
-        "s2": F.when(whole, F.hash(F.array_sort("grams"))).otherwise(F.lit(1 << 40)),
-    }
+    rows = "id long, n_shingles long, copy_of long, s1 long, s2 long, prefix array<long>, grams binary"
+    found = stage(counted.groupBy("portion").applyInArrow(_sets(percent), rows), "shingle-sets")
+    # Texts of different portions with equal sets count as one from here on.
     sets = found.where("grams is not null")
-    keyed = sets.withColumns(keys).select("id", "s1", "s2")
+    keyed = found.where("s1 is not null and (grams is not null or n_shingles = 1)").select("id", "s1", "s2")
     first = keyed.groupBy("s1", "s2").agg(F.min("id").alias("first"))
     copies = stage(keyed.join(first, ["s1", "s2"]).select(F.col("id").alias("a"), F.col("first").alias("b")), "equal-sets")
     links = _links(sets, copies.where("a = b").select(F.col("a").alias("id")), percent).union(copies.where("a <> b"))
@@ -256,14 +275,14 @@ def _links(sets: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
 
     Whole sets move only once they have a candidate.
     """
-    shared, size = F.size("grams"), F.col("n_shingles")
-    prefix = (shared - F.ceil(size * percent / 100) + 1).cast("int")
-    prefixes = sets.select("id", F.slice("grams", 1, prefix).alias("grams")).join(distinct, "id", "left_semi")
-    posted = stage(prefixes.select("id", F.explode("grams").alias("gram")), "rare-prefixes")
+    prefixes = sets.select("id", "prefix").join(distinct, "id", "left_semi")
+    posted = stage(prefixes.select("id", F.explode("prefix").alias("gram")), "rare-prefixes")
     least = posted.groupBy("gram").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     near = connected_components(posted.join(least, "gram").select(F.col("id").alias("a"), "b"))
-    rows = stage(sets.join(near, "id"), "candidate-groups")
-    blocks_of = rows.groupBy("component").agg(F.ceil(F.sum(F.size("grams")) / BLOCK_GRAMS).cast("int").alias("blocks"))
+    # Written first, so that Spark knows its size and, while it is small, leaves the sets where they are.
+    near = stage(near, "candidate-groups")
+    rows = stage(sets.drop("prefix", "s1", "s2", "copy_of").join(near, "id"), "candidate-groups")
+    blocks_of = rows.groupBy("component").agg(F.ceil(F.sum(F.length("grams")) / (6 * BLOCK_GRAMS)).cast("int").alias("blocks"))
     # A group that one task can't hold is dealt into blocks, and every two blocks meet in one task.
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least(o, "block").alias("i"), F.greatest(o, "block").alias("j")))
@@ -273,7 +292,7 @@ def _links(sets: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
         ids, sizes = table["id"].to_numpy(), table["n_shingles"].to_numpy()
         pair = table["pair"][0].as_py()
         sides = (table["block"].to_numpy() != pair["i"]).astype(int)
-        found = linked_pairs(sizes, [np.array(g, np.int64) for g in table["grams"].to_pylist()], sides, percent)
+        found = linked_pairs(sizes, [unpacked_set(g) for g in table["grams"].to_pylist()], sides, percent)
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(ids[list(a)], pa.int64()), "b": pa.array(ids[list(b)], pa.int64())})
 
