@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from horimetro import schema as S
 from horimetro.functions import round1
 from horimetro.operators.allocation import comparison_label
+from horimetro.operators.ranking import with_positions
 
 # Spark's own ceiling on pivot columns, used when the session does not set
 # spark.sql.pivotMaxValues.
@@ -60,6 +61,30 @@ def pivot_matrix(pairs: DataFrame, max_columns: int | None = None) -> DataFrame:
     return filled.toDF(S.PROFISSIONAL, *names)
 
 
+def hours_matrix(pairs: DataFrame, block: int = 100) -> DataFrame:
+    """The professional-by-client matrix for any number of clients, in blocks of client columns.
+
+    Clients are the columns, in code-point order of their names, and ``block`` of them make a
+    block.  Each row holds a professional's hours with all clients of one block: ``clientes``
+    and ``horas`` are equally long, and a missing pair is 0.  Blocks in which a professional
+    has no pair are left out, so the result grows with the pairs, not with the whole matrix.
+    ``pairs`` is the per-pair breakdown; pairs without a name are dropped.
+    """
+    pairs = pairs.where(F.col(S.PROFISSIONAL).isNotNull() & F.col(S.CLIENTE_CONCATENADO).isNotNull())
+    columns = with_positions(pairs.select(S.CLIENTE_CONCATENADO).distinct(), [S.CLIENTE_CONCATENADO])
+    placed = columns.select(
+        S.CLIENTE_CONCATENADO,
+        (F.floor((F.col("posicao") - 1) / block) + 1).cast("int").alias("bloco"),
+        ((F.col("posicao") - 1) % block).alias("coluna"),
+    )
+    named = F.array_sort(F.collect_list(F.struct("coluna", S.CLIENTE_CONCATENADO)))
+    blocks = placed.groupBy("bloco").agg(named[S.CLIENTE_CONCATENADO].alias("clientes"))
+    cells = F.map_from_entries(F.collect_list(F.struct("coluna", "horas")))
+    rows = pairs.join(placed, S.CLIENTE_CONCATENADO).groupBy(S.PROFISSIONAL, "bloco").agg(cells.alias("__cells"))
+    hours = F.transform("clientes", lambda _, i: F.coalesce(F.element_at("__cells", i), F.lit(0.0)))
+    return rows.join(blocks, "bloco").select(S.PROFISSIONAL, "bloco", "clientes", hours.alias("horas"))
+
+
 def unpivot_positive(pairs: DataFrame) -> DataFrame:
     """Chart cells of the matrix: pairs with positive rounded hours only.
 

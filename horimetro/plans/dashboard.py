@@ -91,6 +91,7 @@ def dashboard(
     professionals: Selection = ALL,
     clients: Selection = ALL,
     periods: Selection = ALL,
+    cube: DataFrame | None = None,
 ) -> Dashboard:
     """Build the dashboard for one selection; the comparison is absent without a stored plan.
 
@@ -99,10 +100,12 @@ def dashboard(
     filter's name lists and the spent hours all read that cube, which is
     written once to the shared folder, so the fact rows are scanned once
     however many tables the dashboard shows.
-    Only the detail rows read the facts again, lazily.
+    Only the detail rows read the facts again, lazily.  With a ``cube`` at hand, such as
+    the stored summary of hours, nothing else reads them at all.
     """
     keys = [S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.MES_ANO, S.AREA]
-    cube = stage(hours_cube(valid, keys), "dashboard")
+    if cube is None:
+        cube = stage(hours_cube(valid, keys), "dashboard")
     details = slice_dashboard(valid, professionals, clients, periods)
     selected = slice_dashboard(cube, professionals, clients, periods)
     comparison = table = stacked = order = None
@@ -119,14 +122,19 @@ def dashboard_from_store(
     professionals: Selection = ALL,
     clients: Selection = ALL,
     periods: Selection = ALL,
+    use_cube: bool = False,
 ) -> Dashboard | None:
     """The dashboard over the stored tables; ``None`` when no hours are stored yet.
 
     Reads the stored hours (valid periods only) and, when a plan is stored,
     adds the comparison.  On a table stored by period, the period check and
-    the period selection prune whole folders.
+    the period selection prune whole folders.  ``use_cube`` takes all figures from the
+    stored summary of hours, which every load must then have updated (``ingest.add_to_cube``).
     """
     hours = store.read(S.HOURS_TABLE)
     if hours is None:
         return None
-    return dashboard(valid_periods(hours), store.read(S.PLAN_TABLE), professionals, clients, periods)
+    cube = store.read(S.CUBE_TABLE) if use_cube else None
+    if cube is not None:
+        cube = cube.withColumnRenamed("horas", S.HORAS)
+    return dashboard(valid_periods(hours), store.read(S.PLAN_TABLE), professionals, clients, periods, cube)

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from horimetro import schema as S
-from horimetro.functions import is_valid_period
+from horimetro.functions import is_valid_period, round1
+from horimetro.operators.aggregates import hours_cube
 from horimetro.operators.allocation import coerce_allocation_columns
-from horimetro.operators.cleaning import clean_hours
-from horimetro.sources.store import TableStore
+from horimetro.operators.cleaning import clean_hours, valid_periods
+from horimetro.sources.store import TableStore, new_run_folder, stage
 from horimetro.sources.uploads import (
     UnreadableFile,
     coerce_upload,
@@ -63,11 +64,102 @@ def refresh_hours(
         required=S.HOURS_REQUIRED,
         allow_empty=True,
         partition_by=(S.MES_ANO,) if partition_by_period else (),
+        since=_moment(clock),
     )
     store.stamp_refresh(clock)
     return store.read(S.HOURS_TABLE)
 
 
+def _moment(clock: _dt.datetime | str) -> str:
+    return clock.strftime("%Y-%m-%d %H:%M:%S") if isinstance(clock, _dt.datetime) else clock[:19]
+
+
+# Property of a stored hours version that names the folder with its months' digests.
+MONTHS = "horimetro.meses"
+
+
+def month_digests(cleaned: DataFrame) -> DataFrame:
+    """Per ``mes_ano``: entries ``registros`` and a digest of them that ignores their order.
+
+    The digest adds up two hashes of every entry, so a repeated entry counts as often as it
+    occurs.  Nulls are hashed by their place, as Spark's hash would skip them.
+    """
+    cells = [F.col(c) for c in cleaned.columns]
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in cells])
+    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *cells).cast("decimal(20,0)")) for seed in (1, 2)]
+    digest = F.concat_ws(" ", *[s.cast("string") for s in sums])
+    return cleaned.groupBy(S.MES_ANO).agg(F.count(F.lit(1)).alias("registros"), digest.alias("resumo"))
+
+
+def refresh_changed_months(store: TableStore, raw: DataFrame, clock: _dt.datetime | str) -> DataFrame:
+    """Refresh the stored hours, rewriting only the months whose entries changed.
+
+    The table then equals that of :func:`refresh_hours`.  A month counts as changed if any
+    column of its entries differs from the last load, or how often an entry is repeated; their
+    order doesn't matter.  Months that left the worksheet leave the table.  Returns per
+    ``mes_ano`` the entries before and after and whether it was rewritten (``alterado``).
+    An empty worksheet raises an error and leaves everything as it was.
+    """
+    if raw.isEmpty():
+        raise S.EmptyInputError("no time entries to store; the stored hours were kept")
+    cleaned = clean_hours(raw)
+    stored = store.read(S.HOURS_TABLE)
+    folder = None if stored is None else store.properties(store.version(S.HOURS_TABLE)).get(MONTHS)
+    if folder:
+        before = store.spark.read.parquet(folder)
+    else:  # never stored by months: all of it is written, but the comparison still holds
+        before = month_digests(stored if stored is not None else cleaned.limit(0)).withColumn("pasta", F.lit(None).cast("string"))
+    after = month_digests(cleaned).select(S.MES_ANO, F.col("registros").alias("depois"), F.col("resumo").alias("novo"))
+    months = stage(
+        before.join(after, S.MES_ANO, "full").select(
+            S.MES_ANO,
+            F.coalesce("registros", F.lit(0)).cast("long").alias("registros_antes"),
+            F.coalesce("depois", F.lit(0)).cast("long").alias("registros_depois"),
+            (~F.col("resumo").eqNullSafe(F.col("novo"))).alias("alterado"),
+            F.col("novo").alias("resumo"),
+            "pasta",
+        ),
+        "changed-months",
+    )
+    # One row per month label, as many as the table has parts in the catalog.
+    present = months.where("registros_depois > 0").collect()
+    kept = {r[S.MES_ANO]: r["pasta"] for r in present if not r["alterado"] and r["pasta"]}
+    if len(kept) < len(present) or not months.where("registros_depois = 0").isEmpty():
+        digests = new_run_folder(store.spark, "months")
+        places = store.overwrite_parts(
+            cleaned, S.HOURS_TABLE, S.MES_ANO, [r[S.MES_ANO] for r in present if r[S.MES_ANO] not in kept], kept,
+            since=_moment(clock), properties={MONTHS: digests},
+            before_switch=lambda places: store.spark.createDataFrame(
+                [(r[S.MES_ANO], r["registros_depois"], r["resumo"], places[r[S.MES_ANO]]) for r in present],
+                f"{S.MES_ANO} string, registros long, resumo string, pasta string",
+            ).coalesce(1).write.parquet(digests),
+        )
+        log.info("%d of %d months rewritten", len(places) - len(kept), len(places))
+    store.stamp_refresh(clock)
+    return months.select(S.MES_ANO, "registros_antes", "registros_depois", "alterado")
+
+
+CUBE_KEYS = [S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.AREA, S.MES_ANO]
+
+
+def add_to_cube(store: TableStore, cleaned: DataFrame, replace: bool = False) -> DataFrame:
+    """Add newly loaded entries to the stored summary of hours, without reading earlier ones.
+
+    The summary has one row per professional, client, area and month, with the number of
+    entries (``registros``) and their hours.  Entries with a malformed month are left out, as
+    in every report.  ``replace`` starts anew, as after a full refresh.  How the entries are
+    split into loads doesn't change the result; loading the same entries twice counts them twice.
+    """
+    new = hours_cube(valid_periods(cleaned), CUBE_KEYS)
+    stored = None if replace else store.read(S.CUBE_TABLE)
+    if stored is not None:
+        new = stored.withColumnRenamed("horas", S.HORAS).unionByName(new)
+    # Each entry has one decimal, so rounding removes only the noise of adding floats.
+    total = new.groupBy(*CUBE_KEYS).agg(F.sum("registros").alias("registros"), round1(F.sum(S.HORAS)).alias("horas"))
+    store.overwrite(total, S.CUBE_TABLE, allow_empty=True)
+    return store.read(S.CUBE_TABLE)
+
+
 def load_allocation(store: TableStore, cells: DataFrame) -> DataFrame:
     """Coerce the staffing-plan cells to numbers and replace the stored plan.
 

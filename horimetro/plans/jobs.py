@@ -385,6 +385,11 @@ def pivot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.pivot_matrix(hours_by_pair(spark, data_dir))
 
 
+def hours_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of every professional with every client, in blocks of 100 client columns."""
+    return RS.hours_matrix(stage(hours_by_pair(spark, data_dir), "hours-by-pair"))
+
+
 def unpivot_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart cells of the professional-by-client grid: pairs with positive hours."""
     return RS.unpivot_positive(hours_by_pair(spark, data_dir))

@@ -46,6 +46,7 @@ PCT_USADO = "pct_usado"
 HOURS_TABLE = "horas"
 PLAN_TABLE = "alocacao"
 STAMP_TABLE = "metadata"
+CUBE_TABLE = "resumo_horas"
 
 # Raw input table names.
 RAW_HOURS = "lancamentos"

@@ -2,8 +2,13 @@
 
 The application keeps three stored tables: the cleaned hours (``horas``),
 the coerced plan (``alocacao``) and the refresh stamp (``metadata``).  Each
-load replaces a whole table, data and schema together, and only once the new
-data is complete.  The stamp is written only after the hours.
+load replaces a whole table, data and schema together.  The stamp is written
+only after the hours.
+
+Every load writes a numbered version of its own, and the table's name is a view
+of the latest one.  Replacing that view is a single step in the catalog, so a
+reader sees the old or the new table at every moment, and earlier versions stay
+readable.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +26,8 @@ from horimetro.functions import format_stamp
 
 # Partition column of tables that grow by batches; readers of the table never see it.
 BATCH = "lote"
+# Properties of a version: when it was stored, and the version that it replaced.
+_SINCE, _BEFORE, _VERSION = "horimetro.desde", "horimetro.anterior", "horimetro.versao"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,6 +68,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _text(value: str) -> str:
+    """``value`` as a text literal of SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class TableStore:
     """Named snapshot tables in one catalog database.
 
@@ -86,11 +99,33 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def read(self, name: str) -> DataFrame | None:
-        """The whole table, or ``None`` when it was never written ("no data")."""
+    def properties(self, table: str) -> dict[str, str]:
+        """Properties of a table or view; empty when it doesn't exist."""
+        if not self.exists(table):
+            return {}
+        return {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()}
+
+    def version(self, name: str) -> str | None:
+        """Name of the table that holds the current version of ``name``."""
+        return self.properties(name).get(_VERSION)
+
+    def read(self, name: str, as_of: str | None = None) -> DataFrame | None:
+        """The whole table, or ``None`` when it was never written ("no data").
+
+        ``as_of`` (``YYYY-MM-DD HH:MM:SS``) gives the table as it was stored at that
+        moment.  Rows that a stream added to a version count from that version's start.
+        """
         if not self.exists(name):
             return None
-        return self.spark.table(self.qualified(name)).drop(BATCH)
+        if as_of is None:
+            return self.spark.table(self.qualified(name)).drop(BATCH)
+        version = self.version(name)
+        while version:
+            about = self.properties(version)
+            if about[_SINCE] <= as_of:
+                return self.spark.table(self.qualified(version)).drop(BATCH)
+            version = about.get(_BEFORE)
+        return None
 
     def scan(self, name: str) -> DataFrame:
         """The whole table; a table that was never written reads as no rows (and no columns)."""
@@ -106,25 +141,81 @@ class TableStore:
         required: tuple[str, ...] = (),
         allow_empty: bool = False,
         partition_by: tuple[str, ...] = (),
+        since: str | None = None,
     ) -> None:
         """Replace table ``name`` by ``df``, data and schema together.
 
-        The new data is written to a folder of its own and the table's name is
-        then switched to it, so a write that fails midway leaves the old table as
+        The new data becomes a version of its own and the table's name is then
+        switched to it, so a write that fails midway leaves the old table as
         it was.  Missing required columns and (unless ``allow_empty``) an input
-        with no rows fail before anything is written.  Folders of replaced tables
-        stay where they are.
+        with no rows fail before anything is written.  Earlier versions stay where
+        they are.  ``since`` is the moment from which the version counts, by default now.
         """
         S.require_columns(df, required, f"table {name!r}")
         if not allow_empty and df.isEmpty():
             raise S.EmptyInputError(f"no rows to store in {name!r}; the stored table was kept")
-        folder = f"{self.spark.catalog.getDatabase(self.database).locationUri.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+        version = f"{name}__{uuid.uuid4().hex[:12]}"
+        folder = self.folder_of(version)
         df.write.partitionBy(*partition_by).parquet(folder)
-        # The new data is complete: only now does the name leave the old folder.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.catalog.createTable(f"{self.database}.{name}", path=folder, source="parquet")
+        self.spark.catalog.createTable(f"{self.database}.{version}", path=folder, source="parquet")
         if partition_by:
-            self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
+            self.spark.catalog.recoverPartitions(f"{self.database}.{version}")
+        self._switch(name, version, since)
+
+    def folder_of(self, version: str) -> str:
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri.rstrip('/')}/{version}"
+
+    def overwrite_parts(
+        self,
+        df: DataFrame,
+        name: str,
+        key: str,
+        changed: list[str],
+        kept: dict[str, str],
+        since: str | None = None,
+        properties: dict[str, str] | None = None,
+        before_switch: Callable[[dict[str, str]], None] = lambda places: None,
+    ) -> dict[str, str]:
+        """Replace table ``name``, writing only the rows whose ``key`` is in ``changed``.
+
+        The parts in ``kept`` (value of the key and folder) are taken
+        over from an earlier version as they are.  Parts in neither are gone.  The
+        catalog holds an entry for every part, so keys are few, such as months.  Returns
+        the folder of every part; ``before_switch`` gets them before readers see the new
+        version, to write what belongs to it.
+        """
+        version = f"{name}__{uuid.uuid4().hex[:12]}"
+        folder = self.folder_of(version)
+        # Folders are numbered, so that any text can be a key.
+        numbers = self.spark.createDataFrame(list(enumerate(changed)), f"__part int, {_quote(key)} string")
+        rows = df.join(F.broadcast(numbers), key).select("__part", *[c for c in df.columns if c != key])
+        # Spreads a large part over several tasks and puts small ones together.
+        rows.hint("rebalance", F.col("__part")).write.partitionBy("__part").parquet(folder)
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+        table = self.qualified(version)
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({_quote(key)}) LOCATION {_text(folder)}")
+        places = {**kept, **{k: f"{folder}/__part={i}" for i, k in enumerate(changed)}}
+        if places:
+            parts = " ".join(f"PARTITION ({_quote(key)} = {_text(k)}) LOCATION {_text(v)}" for k, v in places.items())
+            self.spark.sql(f"ALTER TABLE {table} ADD {parts}")
+        before_switch(places)
+        self._switch(name, version, since, properties)
+        return places
+
+    def _switch(self, name: str, version: str, since: str | None, properties: dict[str, str] | None = None) -> None:
+        """Make ``version``, which is complete, the current one: the only step that readers notice."""
+        before = self.version(name)
+        moment = since or self.spark.sql("SELECT date_format(current_timestamp(), 'yyyy-MM-dd HH:mm:ss')").first()[0]
+        about = {**(properties or {}), _SINCE: moment, **({_BEFORE: before} if before else {})}
+        listed = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in about.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(version)} SET TBLPROPERTIES ({listed})")
+        self._publish(name, version)
+
+    def _publish(self, name: str, version: str) -> None:
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({_text(_VERSION)} = {_text(version)}) "
+            f"AS SELECT * FROM {self.qualified(version)}"
+        )
 
     def append_batch(self, df: DataFrame, name: str, batch: str) -> None:
         """Add the rows of ``df`` to table ``name`` as ``batch``, each batch once.
@@ -137,7 +228,7 @@ class TableStore:
             if not self.exists(name):
                 self.overwrite(df, name, allow_empty=True)
             return
-        target = self.qualified(name)
+        target = self.qualified(self.version(name) or name)
         if self.exists(name) and BATCH in self.spark.table(target).columns:
             columns = ", ".join(_quote(c) for c in self.read(name).columns)
             df.sparkSession.sql(
@@ -153,7 +244,7 @@ class TableStore:
         self.overwrite(rows, name, partition_by=(BATCH,))
 
     def tables(self) -> list[str]:
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if t.tableType == "VIEW" and not t.isTemporary)
 
     def inventory(self) -> DataFrame:
         """One row per stored table: ``tabela``, row count ``linhas`` and column count ``colunas``."""

@@ -239,3 +239,16 @@ def test_matrix_refuses_more_clients_than_allowed(spark):
     with pytest.raises(ValueError):
         RS.pivot_matrix(pairs, max_columns=4)
     assert len(RS.pivot_matrix(pairs).columns) == 6
+
+
+def test_matrix_blocks_equal_the_pairs_for_many_clients(spark):
+    rows = [("Ana", f"c{i}", float(i % 7 - 3)) for i in range(10_001)] + [("Bia", "c5", 2.5), ("", "", 1.0), (None, "c5", 9.0), ("Bia", None, 9.0)]
+    pairs = spark.createDataFrame(rows, "profissional string, cliente_concatenado string, horas double")
+    blocks = RS.hours_matrix(pairs).collect()
+    names = sorted({c for _, c, _ in rows if c is not None})
+    want = {(p, c): h for p, c, h in rows if p is not None and c is not None}
+    for r in blocks:
+        assert r.clientes == names[(r.bloco - 1) * 100 : r.bloco * 100]
+        assert r.horas == [want.get((r.profissional, c), 0.0) for c in r.clientes]
+    assert {(r.profissional, r.bloco) for r in blocks} == {(p, names.index(c) // 100 + 1) for p, c in want}
+    assert RS.hours_matrix(pairs.where("false")).isEmpty()

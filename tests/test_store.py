@@ -125,3 +125,80 @@ def test_failed_write_keeps_the_stored_table(spark, scratch):
     with pytest.raises(Exception, match="made to fail"):
         store.overwrite(broken, "numeros", allow_empty=True)
     assert sorted(r.id for r in store.read("numeros").collect()) == [0, 1, 2]
+
+
+def test_readers_see_the_old_or_the_new_table(spark, store, monkeypatch):
+    store.overwrite(spark.range(3), "numeros", since="2026-01-01 00:00:00")
+    opened = store.read("numeros")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            store.overwrite(spark.range(5), "numeros")
+    assert store.read("numeros").count() == 3 and store.tables() == ["numeros"]
+    store.overwrite(spark.range(7), "numeros", since="2026-02-01 00:00:00")
+    assert (store.read("numeros").count(), opened.count()) == (7, 3)
+    # The version that never became current isn't part of the history.
+    counts = [store.read("numeros", as_of=f"{day} 12:00:00") for day in ("2025-12-31", "2026-01-15", "2026-02-01")]
+    assert [c and c.count() for c in counts] == [None, 3, 7]
+
+
+def _rows(df):
+    return sorted((tuple((x is None, x) for x in r) for r in df.collect()), key=repr)
+
+
+def _month_files(store):
+    stored = store.spark.table(store.qualified(store.version(S.HOURS_TABLE)))  # views don't show files
+    paths = stored.select(S.MES_ANO, F.col("_metadata.file_path").alias("file")).distinct().collect()
+    return {(r[0], r[1]) for r in paths}
+
+
+def test_only_changed_months_are_rewritten(spark, store):
+    raw = FX.raw_hours(spark)
+    first = ingest.refresh_changed_months(store, raw, "2026-01-01 00:00:00").collect()
+    assert all(r.alterado and r.registros_antes == 0 for r in first) and len(first) == len(set(FX.EXPECTED_PERIODS))
+    before = _month_files(store)
+    # One note changes in February, one entry of March is sent twice, and December leaves the worksheet.
+    later = raw.withColumn(S.DESCRICAO, F.when(F.col(S.HORAS) == "10,5", "new").otherwise(F.col(S.DESCRICAO)))
+    later = later.where(F.trim(S.MES) != "12").union(later.where(F.col(S.HORAS) == "3")).repartition(3)
+    changes = {r.mes_ano: tuple(r)[1:] for r in ingest.refresh_changed_months(store, later, "2026-01-02 00:00:00").collect()}
+    assert {m for m, c in changes.items() if c[2]} == {"02/2025", "03/2025", "12/2024"}
+    assert changes["02/2025"] == (2, 2, True) and changes["03/2025"] == (3, 4, True) and changes["12/2024"] == (1, 0, True)
+    after = _month_files(store)
+    assert {m for m, _ in after - before} == {"02/2025", "03/2025"}
+    whole = ingest.refresh_hours(TableStore.fresh(spark), later, "2026-01-02 00:00:00")
+    assert store.read(S.HOURS_TABLE).columns == whole.columns and _rows(store.read(S.HOURS_TABLE)) == _rows(whole)
+    assert _rows(store.read(S.HOURS_TABLE, as_of="2026-01-01 09:00:00")) == _rows(
+        ingest.refresh_hours(TableStore.fresh(spark), raw, "2026-01-01 00:00:00")
+    )
+    again = ingest.refresh_changed_months(store, later, "2026-01-03 00:00:00")
+    assert again.where("alterado").isEmpty() and _month_files(store) == after
+    assert store.latest_refresh().first().updated_at == "2026-01-03 00:00:00"
+    with pytest.raises(S.EmptyInputError):
+        ingest.refresh_changed_months(store, raw.limit(0), "2026-01-04 00:00:00")
+    assert _month_files(store) == after
+
+
+def test_a_table_stored_whole_is_compared_too(spark, store):
+    raw = FX.raw_hours(spark)
+    ingest.refresh_hours(store, raw, "2026-01-01 00:00:00")
+    assert ingest.refresh_changed_months(store, raw, "2026-01-02 00:00:00").where("alterado").isEmpty()
+    assert store.read(S.HOURS_TABLE).count() == len(FX.RAW_HOURS)
+
+
+def test_summary_of_loads_serves_the_dashboard(spark, store):
+    from horimetro.plans import dashboard
+
+    stored = ingest.refresh_hours(store, FX.raw_hours(spark), "2026-01-31 18:05:09")
+    ingest.load_allocation(store, FX.raw_plan(spark))
+    early = F.col(S.PROFISSIONAL) < "B"
+    ingest.add_to_cube(store, stored.where(early), replace=True)
+    cube = ingest.add_to_cube(store, stored.where(~early))
+    assert cube.agg(F.sum("registros")).first()[0] == sum(FX.EXPECTED_VALID)
+    for selection in ({}, {"professionals": ["Ana", ""], "periods": ["01/2025", "03/2025"]}):
+        usual, fast = (dashboard.dashboard_from_store(store, use_cube=c, **selection).long_table() for c in (False, True))
+        assert _rows(fast) == _rows(usual)
+        assert f".{S.HOURS_TABLE}__" not in fast._jdf.queryExecution().toString()
