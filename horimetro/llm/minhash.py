@@ -112,18 +112,33 @@ def _differing(a: Column, b: Column) -> Column:
     return parts[0] + parts[1] + parts[2]
 
 
-def _confirmed(pairs: DataFrame, about: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def largest_partner(size: Column, own: Column, percent: int) -> Column:
+    """Most n-grams that a set can have which links to one of ``size``, ``own`` of them in no other set."""
+    return F.floor((size - own) * (100 + percent) / percent).cast("int") - size
+
+
+def _with_bounds(live: DataFrame, about: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Adds to each text of a table its bits, its size and the largest size that it can link to.
+
+    Copies of a template differ in n-grams that nothing else has, which often rules out
+    that they link to each other at all.
+    """
+    single = sets.select("id", F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    own = single.where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+    size = F.size("grams")
+    sized = sets.select("id", size.alias("size")).join(own, "id", "left").join(about.select("id", "bits"), "id")
+    most = largest_partner(F.col("size"), F.coalesce("own", F.lit(0)), percent)
+    return live.join(stage(sized.select("id", "size", most.alias("most"), "bits"), "set-sizes"), "id")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` that link, by their full sets."""
-    for side in ("a", "b"):
-        pairs = pairs.join(about.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-    size = F.col("n_a") + F.col("n_b")
-    near = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    near = near.where(_differing(F.col("bits_a"), F.col("bits_b")) <= MOST_DIFFERENT).select("a", "b", size.alias("size"))
-    near = stage(near, "minhash-candidates")
+    near = stage(pairs, "minhash-candidates")
     for side in ("a", "b"):
         near = near.join(sets.select(F.col("id").alias(side), F.col("grams").alias(f"set_{side}")), side)
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return near.where(100 * both >= percent * (F.col("size") - both)).select("a", "b")
+    size = F.size("set_a") + F.size("set_b")
+    return near.where(100 * both >= percent * (size - both)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_column: str, text: str = "text", words: int = 5, percent: int = 85) -> DataFrame:
@@ -142,9 +157,9 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str = "text", words:
     first = filled.groupBy("s1", "s2").agg(F.min("id").alias("first"))
     copies = stage(filled.join(first, ["s1", "s2"]).where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")), "equal-sets")
     about = filled.join(copies, filled["id"] == copies["a"], "left_anti").dropDuplicates(["id"])
-    live = stage(tables(about.select("id", "keys")), "minhash-tables")
-    sets = stage(_full_sets(texts.join(live.select("id").distinct(), "id", "left_semi"), words).dropDuplicates(["id"]), "full-sets")
-    about = stage(about.select("id", "n_shingles", "bits").join(sets.select("id"), "id", "left_semi"), "minhash-tables")
+    shared = stage(tables(about.select("id", "keys")), "minhash-tables")
+    sets = stage(_full_sets(texts.join(shared.select("id").distinct(), "id", "left_semi"), words).dropDuplicates(["id"]), "full-sets")
+    live = stage(_with_bounds(shared, about, sets, percent), "minhash-tables")
     links, known, hubs = None, None, 1
     while not live.isEmpty():
         # In each table some texts are hubs, and all others are compared with them.  A hub
@@ -152,19 +167,21 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str = "text", words:
         # So a group of copies takes one comparison a text, not one a pair.
         groups = live.withColumn("component", F.col("id"))
         if known is not None:
-            groups = live.join(known, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        span = groups.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        groups = stage(groups.join(span.select("key"), "key"), "minhash-tables")
+            groups = live.join(known, "id", "left").select("key", "id", "size", "most", "bits", F.coalesce("component", "id").alias("component"))
+        ends = (F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least"))
+        span = groups.groupBy("key").agg(*ends).where("low < high").select("key", "least")
+        groups = stage(groups.join(span, "key").where("least <= most").drop("least"), "minhash-tables")
         part = F.pmod(F.xxhash64("id"), F.lit(hubs))
-        hub = groups.groupBy("key", part.alias("part")).agg(F.min(F.struct("id", "component")).alias("hub"))
+        hub = groups.groupBy("key", part.alias("part")).agg(F.min(F.struct("id", "component", "size", "most", "bits")).alias("hub"))
         hub = stage(hub.select("key", "hub"), "minhash-hubs")
-        met = groups.join(hub, "key").where("component <> hub.component")
+        met = groups.join(hub, "key").where("component <> hub.component and size <= hub.most and hub.size <= most")
+        met = met.where(_differing(F.col("bits"), F.col("hub.bits")) <= MOST_DIFFERENT)
         pairs = met.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        new = stage(_confirmed(pairs, about, sets, percent), "minhash-links")
+        new = stage(_confirmed(pairs, sets, percent), "minhash-links")
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             known = connected_components(links)
-        live = stage(groups.select("key", "id").join(hub.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti"), "minhash-tables")
+        live = stage(groups.drop("component").join(hub.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti"), "minhash-tables")
         hubs *= 4
     every = copies if links is None else copies.union(links)
     component = stage(connected_components(every), "minhash-groups").withColumnRenamed("component", "component_id")
