@@ -315,6 +315,32 @@ def profile_columns(table: DataFrame) -> DataFrame:
     return profile
 
 
+def column_statistics(table: DataFrame, conditions: Sequence[Column] = ()) -> DataFrame:
+    """Everything the explorer shows of a table, from one scan and one shuffle of its distinct values.
+
+    One row per text column (``coluna``) with its distinct non-null values (``valores``).
+    The rows with a null ``coluna`` split the table by which of ``conditions`` hold:
+    ``passou`` has a ``1`` or ``0`` for each, ``linhas`` counts the rows, and ``lo0``,
+    ``hi0``, ``lo1`` ... are the bounds of the numeric columns in their order.  There are
+    only as many of them as combinations that occur.  An empty table gives no rows.
+    """
+    numbers = numeric_columns(table)
+    places = [f"n{i}" for i in range(len(numbers))]
+    no_numbers = [F.lit(None).cast("double").alias(n) for n in places]
+    # Long texts are counted by their digests, so the texts themselves aren't moved.
+    short = lambda c: F.when(F.length(c) > 32, F.sha2(F.col(c), 256)).otherwise(F.col(c))
+    cells = [F.struct(F.lit(c).alias("coluna"), short(c).alias("valor"), *no_numbers) for c in text_columns(table)]
+    passed = F.concat(F.lit(""), *[F.when(p, "1").otherwise("0") for p in conditions])
+    own = [F.col(c).cast("double").alias(n) for c, n in zip(numbers, places, strict=True)]
+    cells.append(F.struct(F.lit(None).cast("string").alias("coluna"), passed.alias("valor"), *own))
+    bounds = [f(n).alias(f"{name}{n[1:]}") for n in places for name, f in (("lo", F.min), ("hi", F.max))]
+    distinct = table.select(F.inline(F.array(*cells))).groupBy("coluna", "valor").agg(F.count(F.lit(1)).alias("linhas"), *bounds)
+    again = [f(f"{name}{n[1:]}").alias(f"{name}{n[1:]}") for n in places for name, f in (("lo", F.min), ("hi", F.max))]
+    return distinct.groupBy("coluna", F.when(F.col("coluna").isNull(), F.col("valor")).alias("passou")).agg(
+        F.count("valor").alias("valores"), F.sum("linhas").alias("linhas"), *again
+    )
+
+
 # A work-day cell is a date only when it has the shape dd/mm/yyyy.
 WORK_DAY_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 

@@ -140,22 +140,41 @@ def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = parse_decimal_comma(S.HORAS)
     # JSON leaves null cells out, so they differ from empty ones.
     keyed = lines.select(S.LINHA_ID, S.CARIMBO, hours.alias("horas"), F.sha2(F.to_json(F.struct(*content)), 256).alias("key"))
-    equal = Window.partitionBy("key").orderBy(S.CARIMBO, S.LINHA_ID)
-    soon = F.col(S.CARIMBO) <= F.lag(S.CARIMBO).over(equal) + F.expr("INTERVAL 10 MINUTES")
-    flagged = keyed.withColumn("repetida", F.coalesce(soon, F.lit(False)))
-    first = F.last(F.when(~F.col("repetida"), F.col(S.LINHA_ID)), ignorenulls=True)
-    return flagged.select(
+    # A line that very many share is split by the hour; those without a time stand alone.
+    hour = F.coalesce(F.floor(F.unix_seconds(S.CARIMBO) / 3600), F.xxhash64(S.LINHA_ID))
+    equal = Window.partitionBy("key", "hour").orderBy(S.CARIMBO, S.LINHA_ID)
+    wait = F.expr("INTERVAL 10 MINUTES")
+    line = F.struct(S.CARIMBO, S.LINHA_ID)
+    soon = F.coalesce(F.col(S.CARIMBO) <= F.lag(S.CARIMBO).over(equal) + wait, F.lit(False))
+    chained = keyed.withColumn("hour", hour).withColumn("soon", soon).withColumn("start", F.when(~F.col("soon"), line))
+    # One row per line and hour tells whether the hour's first chain began in an earlier hour, and where.
+    ends = (F.min(line).alias("first"), F.max(S.CARIMBO).alias("last"), F.max("start").alias("latest"))
+    hours = chained.where(F.col(S.CARIMBO).isNotNull()).groupBy("key", "hour").agg(*ends)
+    by_hour = Window.partitionBy("key").orderBy("hour")
+    goes_on = F.coalesce(F.col(f"first.{S.CARIMBO}") <= F.lag("last").over(by_hour) + wait, F.lit(False))
+    begun = F.when((F.col("latest") > F.col("first")) | ~F.col("goes_on"), F.col("latest"))
+    hours = hours.withColumn("goes_on", goes_on).withColumn("open", F.last(begun, ignorenulls=True).over(by_hour))
+    earlier = hours.withColumn("earlier", F.lag("open").over(by_hour)).where("goes_on").select("key", "hour", "first", "earlier")
+    own = chained.withColumn("own", F.last("start", ignorenulls=True).over(equal.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    both = own.join(earlier, ["key", "hour"], "left")
+    repeated = F.col("soon") | F.coalesce(F.col("start") == F.col("first"), F.lit(False))
+    original = F.when(F.col("own") == F.col("first"), F.col("earlier")).otherwise(F.col("own"))
+    return both.select(
         S.LINHA_ID,
-        "repetida",
-        first.over(equal.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("original_id"),
-        F.when(F.col("repetida"), F.lit(0.0)).otherwise(F.col("horas")).alias("horas"),
+        repeated.alias("repetida"),
+        original[S.LINHA_ID].alias("original_id"),
+        F.when(repeated, F.lit(0.0)).otherwise(F.col("horas")).alias("horas"),
     )
 
 
+# Unicode white space.  Python also strips the separators U+001C to U+001F, which are none.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+
+
 @F.arrow_udf(StringType())
 def _same_name(spelling: pa.Array) -> pa.Array:
     """What all spellings of a name share: composed characters, no outer white space, lower case."""
-    return pa.array([unicodedata.normalize("NFC", s).strip().lower() for s in spelling.to_pylist()], pa.string())
+    return pa.array([unicodedata.normalize("NFC", s).strip(WHITE_SPACE).lower() for s in spelling.to_pylist()], pa.string())
 
 
 def reconcile_names(spark: SparkSession, data_dir: str) -> DataFrame:

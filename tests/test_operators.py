@@ -202,6 +202,13 @@ def test_explorer_filters_drop_nulls_but_constant_columns_keep_them(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, 5.0), (None, 5.0)], "x double, k double")
     assert SEL.filter_dynamic(df, {"x": (0.0, 10.0)}).count() == 2
     assert SEL.filter_dynamic(df, {"k": (0.0, 1.0)}).count() == 3
+    found = explore(df, {"x": (0.0, 1.0), "k": (0.0, 1.0)})
+    assert tuple(found.counts.first()) == (3, 1) and found.filtered.count() == 1
+    none = explore(df.withColumn("t", F.lit("a")).where("x > 5"), {"x": (0.0, 1.0)})
+    assert tuple(none.counts.first()) == (0, 0)
+    assert sorted(map(tuple, none.profile.collect())) == [
+        ("k", "numero", None, None, None, None), ("t", "texto", 0, None, None, None), ("x", "numero", None, None, None, None)
+    ]
 
 
 def test_late_submissions_count_delays_in_utc_days(spark):

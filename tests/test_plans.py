@@ -42,6 +42,12 @@ def test_breakdowns_scan_the_facts_once(spark, sf001):
     assert plan.count("lancamentos.parquet") == 1
 
 
+def test_explorer_scans_a_table_once(spark, sf001):
+    hours = jobs.cleaned_hours(spark, sf001)
+    plan = _final_plan(A.column_statistics(hours, [SEL.dynamic_predicate(hours, {S.HORAS: (1.0, 2.0)}, set())]))
+    assert plan.count("lancamentos.parquet") == 1
+
+
 def test_selections_reach_the_stored_table_scan(spark, sf001):
     store = TableStore.fresh(spark, "test-pushdown")
     ingest.refresh_hours(store, jobs.read_input(spark, sf001, S.RAW_HOURS), "2026-01-31 18:05:09",

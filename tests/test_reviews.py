@@ -1,9 +1,19 @@
-"""Column types and flagged repeats on small lines made up for the tests."""
+"""Reviews of plans, hours and names on small tables made up for the tests, with results worked out by hand."""
 
+import random
+import tempfile
 from datetime import datetime, timedelta
 
+import pytest
+
 from horimetro.plans import reviews
 from horimetro.sources import uploads
+from tests import fixtures as FX
+
+SUBMISSIONS = (
+    "linha_id long, carimbo timestamp, profissional string, cliente_concatenado string, area string, "
+    "data string, horas_em_minutos string, descricao string"
+)
 
 
 def test_column_types(spark):
@@ -34,11 +44,7 @@ def test_repeats_form_chains(spark, scratch):
         for i, m in sent.items()
     ]
     rows.append((6, start, "Ana", "Alfa", "", "01/03/2025", "1,5", ""))  # an empty area isn't a missing one
-    schema = (
-        "linha_id long, carimbo timestamp, profissional string, cliente_concatenado string, area string, "
-        "data string, horas_em_minutos string, descricao string"
-    )
-    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/envios.parquet")
+    spark.createDataFrame(rows, SUBMISSIONS).write.parquet(f"{scratch}/envios.parquet")
     got = reviews.duplicate_submissions(spark, scratch)
     assert sorted(map(tuple, got.collect())) == [
         (1, False, 1, 1.5),
@@ -48,3 +54,122 @@ def test_repeats_form_chains(spark, scratch):
         (5, False, 5, 1.5),
         (6, False, 6, 1.5),
     ]
+
+
+def test_repeats_go_on_over_full_hours(spark, scratch):
+    rng = random.Random(3)
+    start = datetime(2025, 3, 1, 9)
+    # Made-up lines: two contents, sent at random moments over a day, some without a time.
+    rows = [
+        (i, None if rng.random() < 0.1 else start + timedelta(minutes=rng.randrange(0, 1440)), "Ana", "Alfa", "BI", "", "1", rng.choice("ab"))
+        for i in range(500)
+    ]
+    spark.createDataFrame(rows, SUBMISSIONS).write.parquet(f"{scratch}/envios.parquet")
+    expected, before, original = [], {}, {}
+    for i, sent, *_, note in sorted(rows, key=lambda r: (r[1] is not None, r[1] or start, r[0])):
+        repeated = sent is not None and note in before and sent - before[note] <= timedelta(minutes=10)
+        if not repeated:
+            original[note] = i
+        expected.append((i, repeated, original[note], 0.0 if repeated else 1.0))
+        if sent is not None:
+            before[note] = sent
+    assert sorted(map(tuple, reviews.duplicate_submissions(spark, scratch).collect())) == sorted(expected)
+
+
+@pytest.fixture(scope="module")
+def folder(spark):
+    """The hand-made hours and plan as raw tables, with one entry whose month isn't that of its work day."""
+    path = tempfile.mkdtemp(prefix="horimetro-test-run-")
+    late = [(None, "Ana", "Alfa", "BI", "3", "2025", "05/04/2025", "60", "0", "")]
+    hours = FX.raw_hours(spark).unionByName(spark.createDataFrame(late, FX.RAW_HOURS_SCHEMA))
+    hours.write.parquet(f"{path}/lancamentos.parquet")
+    FX.raw_plan(spark).write.parquet(f"{path}/alocacao_csv.parquet")
+    # Made-up plans of one team: the second upload for March changes, drops and adds an assignment.
+    plans = [
+        (1, 1, "T", "03/2025", "AnaB", "eta", "10", "20"),
+        (1, 2, "T", "03/2025", "Bia", "Gama", "10", "40"),
+        (2, 1, "T", "03/2025", "AnaB", "eta", "10", "32"),
+        (2, 2, "T", "03/2025", "Caio", "Beta", "50", "8"),
+        (2, 3, "T", "03/2025", None, "Beta", "50", "8"),
+    ]
+    schema = "arquivo_id long, linha int, equipe string, mes_ano string, profissional string, cliente string, mes_atual string, horas_mes string"
+    spark.createDataFrame(plans, schema).write.parquet(f"{path}/planos_mensais.parquet")
+    return path
+
+
+def _rows(df, *columns):
+    return set(map(tuple, df.select(*columns).collect()))
+
+
+def test_utilization_by_professional(spark, folder):
+    got = reviews.utilization_by_professional(spark, folder)
+    assert _rows(got, "profissional", "horas_alocadas", "horas_gastas", "status") == {
+        ("Ana", 33.0, 9.2, "No prazo"), ("Bia", 26.0, 11.5, "No prazo"), ("Caio", 8.0, 0.0, "No prazo")
+    }
+
+
+def test_unplanned_hours(spark, folder):
+    got = reviews.unplanned_hours(spark, folder)
+    assert _rows(got, "profissional", "cliente_concatenado", "horas", "registros") == {
+        ("", "Alfa", 0.0, 1), ("AnaB", "eta", 3.0, 1), ("Bia", "Gama", -1.0, 1)
+    }
+
+
+def test_report_plan_table(spark, folder):
+    got = reviews.report_plan_table(spark, folder)
+    assert _rows(got, "profissional", "cliente", "alocadas", "gastas", "restantes", "status") == {
+        ("Ana", "Alfa", "10,0", "9,0", "1,0", "Atenção"),
+        ("Ana", "Alfa", "9,0", "9,0", "0,0", "Atenção"),
+        ("Ana", "Beta", "4,0", "0,2", "3,8", "No prazo"),
+        ("Bia", "Alfa", "10,0", "10,5", "-0,5", "Excedido"),
+        ("Bia", "Beta", "0,0", "2,0", "-2,0", "No prazo"),
+        ("Ana", "Gama", "10,0", "0,0", "10,0", "No prazo"),
+        ("Caio", "Alfa", "8,0", "0,0", "8,0", "No prazo"),
+        ("Bia", None, "16,0", "0,0", "16,0", "No prazo"),
+    }
+
+
+def test_monthly_plan_uses_the_latest_upload(spark, folder):
+    got = reviews.monthly_plan_vs_actual(spark, folder)
+    assert _rows(got, "mes_ano", "profissional", "cliente", "horas_alocadas", "horas_gastas", "horas_restantes", "status") == {
+        ("03/2025", "AnaB", "eta", 3.2, 3.0, 0.2, "Atenção"), ("03/2025", "Caio", "Beta", 4.0, 0.0, 4.0, "No prazo")
+    }
+
+
+def test_plan_history(spark, folder):
+    got = reviews.plan_history(spark, folder).where("profissional IS NOT NULL")
+    assert _rows(got, "arquivo_id", "profissional", "cliente", "horas_alocadas", "horas_anteriores") == {
+        (1, "AnaB", "eta", 2.0, None),
+        (1, "Bia", "Gama", 4.0, None),
+        (2, "AnaB", "eta", 3.2, 2.0),
+        (2, "Bia", "Gama", None, 4.0),
+        (2, "Caio", "Beta", 4.0, None),
+    }
+
+
+def test_worksheet_audit(spark, folder):
+    got = reviews.worksheet_audit(spark, folder)
+    assert _rows(got, "data", "horas_perdidas", "periodo_oculto", "periodo_divergente") == {
+        ("5", True, False, False), ("6", False, True, False), ("7", False, True, False), ("8", False, True, False),
+        ("9", True, False, False), ("05/04/2025", False, False, True),
+    }
+
+
+def test_explore_values(spark, folder):
+    got = reviews.explore_values(spark, folder)
+    assert _rows(got.where("coluna IN ('area', 'cliente')"), "tabela", "coluna", "valor", "posicao") == {
+        ("horas", "area", "", 1), ("horas", "area", "BI", 2), ("horas", "area", "Dados", 3),
+        ("alocacao", "cliente", "Alfa", 1), ("alocacao", "cliente", "Beta", 2), ("alocacao", "cliente", "Gama", 3),
+    }
+
+
+def test_names_are_reconciled(spark, scratch):
+    # Made-up spellings; the last one starts with a separator that isn't white space.
+    names = ["José", "José", "Jose\u0301", " josé ", "Jose", "\x1fJosé", " ", None]
+    hours = [(None, n, None, None, None, None, None, None, None, None) for n in names]
+    spark.createDataFrame(hours, FX.RAW_HOURS_SCHEMA).write.parquet(f"{scratch}/lancamentos.parquet")
+    spark.createDataFrame([], FX.PLAN_SCHEMA).write.parquet(f"{scratch}/alocacao_csv.parquet")
+    assert _rows(reviews.reconcile_names(spark, scratch), "campo", "grafia", "nome", "registros") == {
+        ("profissional", "José", "José", 2), ("profissional", "Jose\u0301", "José", 1), ("profissional", " josé ", "José", 1),
+        ("profissional", "Jose", "Jose", 1), ("profissional", "\x1fJosé", "\x1fJosé", 1),
+    }
