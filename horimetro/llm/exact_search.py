@@ -1,9 +1,10 @@
-"""Exact search for the largest inner products, with a table of distances to pivots.
+"""Exact search for the largest inner products, with bounds from a table of pivots.
 
-The triangle inequality bounds the distance of two vectors from below by how much
-their distances to any pivot differ, and so bounds their inner product from above.
-Candidates are scored in the order of the best bound over many pivots, until no
-bound left can reach the matches already found.
+A vector's distances to all pivots fix where it lies in the space that the pivots span;
+its length then tells how far it is from that space.  Both together give the largest
+lower bound on the distance of two vectors that the pivots allow, and so the smallest
+upper bound on their inner product.  Candidates are scored in the order of that bound,
+until no bound left can reach the matches already found.
 """
 
 from __future__ import annotations
@@ -14,65 +15,52 @@ from pyspark.sql import functions as F
 
 from horimetro.llm.vectors import sample, search, usable
 
-PIVOTS = 16
+PIVOTS = 48
 FIRST_SCORED = 256
 
 
 class PivotTable:
-    """Distances of one block's whole-number vectors to all pivots."""
+    """Where one block's whole-number vectors lie among the pivots."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray, pivots: np.ndarray, k: int):
         self.ids, self.k = ids, k
-        self.pivots = pivots.astype(np.float64)
-        largest = int(np.abs(matrix).max(initial=0))
+        self.largest = int(np.abs(matrix).max(initial=0))
         # The smallest type in which all sums of products are exact.
-        self.exact = self._type(largest, matrix.shape[1])
-        self.largest, self.matrix = largest, matrix.astype(self.exact)
-        self.squares = (matrix.astype(np.float64) ** 2).sum(axis=1)
-        self.table = self._distances(matrix.astype(np.float64)).T.astype(np.float32).copy()
+        self.matrix = matrix.astype(self._type(self.largest, matrix.shape[1]))
+        _, lengths, axes = np.linalg.svd(pivots.astype(np.float64), full_matrices=False)
+        self.axes = axes[lengths > 1e-9 * lengths.max(initial=0)].T
+        self.places, self.rests = self._place(matrix.astype(np.float64))
+        self.longest = float(np.sqrt((self.places**2).sum(axis=1) + self.rests**2).max(initial=0))
 
     @staticmethod
     def _type(largest: int, size: int) -> type:
         whole = size * largest * largest
         return np.float32 if whole < 1 << 24 else np.float64 if whole < 1 << 53 else np.int64
 
-    def _distances(self, rows: np.ndarray) -> np.ndarray:
-        squares = (rows**2).sum(axis=1)[:, None] + (self.pivots**2).sum(axis=1)[None] - 2 * rows @ self.pivots.T
-        return np.sqrt(np.maximum(squares, 0))
+    def _place(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Coordinates in the space that the pivots span, and the distance from it."""
+        places = rows @ self.axes
+        return places, np.sqrt(np.maximum((rows**2).sum(axis=1) - (places**2).sum(axis=1), 0))
 
     def bounds(self, vector: np.ndarray) -> np.ndarray:
         """No inner product of ``vector`` with a row of the block is above the row's bound."""
-        row = vector.astype(np.float64)[None]
-        own = self._distances(row)[0].astype(np.float32)
-        apart = np.zeros(len(self.ids), dtype=np.float32)
-        for place, distance in zip(self.table, own, strict=True):
-            np.maximum(apart, np.abs(place - distance), out=apart)
-        # Less what rounding to single precision can have added.
-        slack = 1e-6 * (float(own.max(initial=0)) + float(self.table.max(initial=0))) + 1e-3
-        apart = np.maximum(apart.astype(np.float64) - slack, 0)
-        return (self.squares + (row**2).sum() - apart**2) / 2 * (1 + 1e-12) + 1e-6
+        place, rest = self._place(vector.astype(np.float64)[None])
+        # More than rounding can have taken away.
+        slack = 1e-6 * (1 + self.longest * float(np.linalg.norm(vector.astype(np.float64))))
+        return self.places @ place[0] + self.rests * rest[0] + slack
 
     def nearest(self, vector: np.ndarray, query_id: int) -> tuple[np.ndarray, np.ndarray]:
         exact = self._type(max(self.largest, int(np.abs(vector).max(initial=0))), len(vector))
         asked, matrix = vector.astype(exact), self.matrix.astype(exact, copy=False)
         bounds = self.bounds(vector)
-        bounds[self.ids == query_id] = -np.inf
-        # Whole numbers of 16 bits sort fastest; each level holds a range of bounds.
-        low, high = bounds[bounds > -np.inf].min(initial=0), bounds.max(initial=0)
-        levels = (np.maximum(high - bounds, 0).clip(0, high - low + 1) * (65534 / (high - low + 1))).astype(np.uint16)
-        order = np.argsort(levels, kind="stable")
-        order = order[bounds[order] > -np.inf]
-        unit = (high - low + 1) / 65534
+        left, step = np.flatnonzero(self.ids != query_id), FIRST_SCORED
         rows, scores = np.zeros(0, np.int64), np.zeros(0, exact)
-        at, step, products = 0, FIRST_SCORED, None
-        while at < len(order):
-            if len(rows) == self.k and high - float(levels[order[at]]) * unit < scores.min():
-                break  # no later candidate can reach, or tie with, the matches found
-            now = order[at : at + step]
-            if products is None and 8 * len(now) > len(order):
-                # Bounds that rule out little: one product over the block beats gathering its rows.
-                products = matrix @ asked
-            got = matrix[now] @ asked if products is None else products[now]
+        while len(left):
+            now, left = left, left[:0]
+            if len(now) > step:
+                order = np.argpartition(-bounds[now], step)
+                now, left = now[order[:step]], now[order[step:]]
+            got = matrix[now] @ asked
             if len(rows) == self.k:
                 near = got >= scores.min()
                 now, got = now[near], got[near]
@@ -80,7 +68,9 @@ class PivotTable:
             if len(rows) > self.k:
                 top = np.lexsort((self.ids[rows], -scores))[: self.k]
                 rows, scores = rows[top], scores[top]
-            at, step = at + step, 2 * step
+            if len(rows) == self.k:  # only these can still reach, or tie with, the matches found
+                left = left[bounds[left] >= scores.min()]
+            step *= 2
         return rows, scores.astype(np.int64)
 
 
@@ -89,7 +79,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both tables have a whole-number ``id`` and a ``vector`` of whole numbers; a query's
     own id is no match for it.  Null vectors, vectors with null components and those
-    whose length is not the most common one take no part.  Empty tables give no rows.
+    whose length is not the most common one take no part.  Rows with the same id
+    are each searched and found.  Empty tables give no rows.
     """
     vectors = vectors.where(usable(F.col("vector")))
     size = vectors.agg(F.mode(F.size("vector"))).first()[0] or 1
