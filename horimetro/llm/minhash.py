@@ -182,7 +182,9 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str = "text", words:
             links = new if links is None else links.union(new)
             known = connected_components(links)
         live = stage(groups.drop("component").join(hub.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti"), "minhash-tables")
-        hubs *= 4
+        # Tables that several hubs leave unconnected hold texts that don't link, and these
+        # need all their comparisons anyway, so soon there are many hubs at once.
+        hubs *= max(4, hubs)
     every = copies if links is None else copies.union(links)
     component = stage(connected_components(every), "minhash-groups").withColumnRenamed("component", "component_id")
     result = found.select("id", "n_shingles").join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
