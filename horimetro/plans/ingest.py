@@ -38,13 +38,16 @@ def refresh_hours(
     clock: _dt.datetime | str,
     partition_by_period: bool = False,
     observation: Observation | None = None,
+    cluster: bool = False,
 ) -> DataFrame:
     """Clean the worksheet time entries, replace the stored hours and stamp the refresh.
 
     Every input row is kept (repeats and malformed periods included); reports
     hide the malformed ones when they read.  The stamp is written only after
     the hours table.  ``partition_by_period`` lays the table out by period
-    label so that period selections prune whole folders.  An
+    label so that period selections prune whole folders.  ``cluster`` keeps the entries
+    of a client, and of a professional there, together, so that selecting a few of them
+    reads a small part of the table; the load then takes a shuffle.  An
     ``observation`` collects ``carregadas`` (rows stored) and ``validas``
     (rows passing the period check) while the table is written, without a
     second pass over the data.
@@ -65,6 +68,7 @@ def refresh_hours(
         allow_empty=True,
         partition_by=(S.MES_ANO,) if partition_by_period else (),
         since=_moment(clock),
+        cluster_by=(S.CLIENTE_CONCATENADO, S.PROFISSIONAL) if cluster else (),
     )
     store.stamp_refresh(clock)
     return store.read(S.HOURS_TABLE)

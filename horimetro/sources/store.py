@@ -142,6 +142,7 @@ class TableStore:
         allow_empty: bool = False,
         partition_by: tuple[str, ...] = (),
         since: str | None = None,
+        cluster_by: tuple[str, ...] = (),
     ) -> None:
         """Replace table ``name`` by ``df``, data and schema together.
 
@@ -150,13 +151,22 @@ class TableStore:
         it was.  Missing required columns and (unless ``allow_empty``) an input
         with no rows fail before anything is written.  Earlier versions stay where
         they are.  ``since`` is the moment from which the version counts, by default now.
+
+        ``cluster_by`` sorts the rows by these columns over all files and adds Bloom
+        filters of them, so that a filter on any of them skips most row groups.  That
+        costs one shuffle of the whole table.
         """
         S.require_columns(df, required, f"table {name!r}")
         if not allow_empty and df.isEmpty():
             raise S.EmptyInputError(f"no rows to store in {name!r}; the stored table was kept")
         version = f"{name}__{uuid.uuid4().hex[:12]}"
         folder = self.folder_of(version)
-        df.write.partitionBy(*partition_by).parquet(folder)
+        if cluster_by:
+            # The hash spreads rows with equal values, however many there are, over several tasks.
+            ranges = df.repartitionByRange(*cluster_by, F.xxhash64(*df.columns))
+            df = ranges.sortWithinPartitions(*partition_by, *cluster_by)
+        blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in cluster_by}
+        df.write.options(**blooms).partitionBy(*partition_by).parquet(folder)
         self.spark.catalog.createTable(f"{self.database}.{version}", path=folder, source="parquet")
         if partition_by:
             self.spark.catalog.recoverPartitions(f"{self.database}.{version}")

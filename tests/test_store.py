@@ -1,10 +1,14 @@
 """Stored snapshot tables: replacement, rejected loads, stamps and the inventory."""
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from horimetro import schema as S
-from horimetro.plans import ingest
+from horimetro.operators.cleaning import clean_hours
+from horimetro.plans import ingest, jobs
 from horimetro.sources.store import TableStore, latest_stamp
 
 from tests import fixtures as FX
@@ -202,3 +206,26 @@ def test_summary_of_loads_serves_the_dashboard(spark, store):
         usual, fast = (dashboard.dashboard_from_store(store, use_cube=c, **selection).long_table() for c in (False, True))
         assert _rows(fast) == _rows(usual)
         assert f".{S.HOURS_TABLE}__" not in fast._jdf.queryExecution().toString()
+
+
+def test_clustered_hours_are_read_in_part(spark, sf001):
+    raw = jobs.read_input(spark, sf001, S.RAW_HOURS)
+    store, setting = TableStore.fresh(spark, "test-clusters"), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small data would end up in a single file
+    try:
+        stored = ingest.refresh_hours(store, raw, "2026-01-31 18:05:09", cluster=True)
+    finally:
+        spark.conf.set(setting, before)
+    plain = clean_hours(raw)
+    assert stored.exceptAll(plain).isEmpty() and plain.exceptAll(stored).isEmpty()
+    folder = store.folder_of(store.version(S.HOURS_TABLE)).removeprefix("file:")
+    place = stored.columns.index(S.CLIENTE_CONCATENADO)
+    groups = []
+    for name in glob.glob(f"{folder}/*.parquet"):
+        about = pq.ParquetFile(name).metadata
+        groups += [about.row_group(i).column(place).statistics for i in range(about.num_row_groups)]
+    assert len(groups) == 8
+    clients = stored.groupBy(S.CLIENTE_CONCATENADO).count().where(f"{S.CLIENTE_CONCATENADO} IS NOT NULL").orderBy("count").limit(20)
+    for client, _ in clients.collect():
+        assert sum(g.min <= client <= g.max for g in groups) <= 2
