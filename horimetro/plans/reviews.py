@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 from horimetro import schema as S
 from horimetro.functions import format_ptbr, is_valid_period, parse_decimal_comma, period_key, round1, strip_white_space
 from horimetro.functions.numbers import NUMBER_PATTERN
+from horimetro.functions.periods import period_order_key
 from horimetro.operators import allocation as AL
 from horimetro.operators.aggregates import WORK_DAY_PATTERN, distinct_values
 from horimetro.operators.ranking import with_positions
@@ -64,15 +65,56 @@ def report_plan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def engagement_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, spent and remaining hours of every planned engagement, and the month in which it went over.
+
+    Later corrections don't take an overrun back.
+    """
+    pair, total = [S.PROFISSIONAL, S.CLIENTE], F.col(S.HORAS_TOTAIS)
+    plan = jobs.coerced_plan(spark, data_dir).where(F.col(S.PROFISSIONAL).isNotNull() & F.col(S.CLIENTE).isNotNull())
+    engaged = plan.groupBy(*pair).agg(round1(F.sum(S.HORAS_TOTAIS)).alias(S.HORAS_TOTAIS))
+    months = jobs.valid_hours(spark, data_dir).groupBy(
+        S.PROFISSIONAL, F.col(S.CLIENTE_CONCATENADO).alias(S.CLIENTE), S.MES_ANO
+    )
+    worked = engaged.join(months.agg(F.sum(S.HORAS).alias("hours")), pair, "left")
+    so_far = round1(F.sum("hours").over(Window.partitionBy(*pair).orderBy(period_order_key(S.MES_ANO))))
+    month = F.struct(period_order_key(S.MES_ANO).alias("key"), S.MES_ANO)
+    over = worked.withColumn("over", F.when((total > 0) & (so_far > total), month))
+    spent = round1(F.coalesce(F.sum("hours"), F.lit(0.0))).alias(S.HORAS_GASTAS)
+    return over.groupBy(*pair, S.HORAS_TOTAIS).agg(spent, F.min("over").alias("over")).select(
+        *pair, S.HORAS_TOTAIS, S.HORAS_GASTAS,
+        round1(total - F.col(S.HORAS_GASTAS)).alias(S.HORAS_RESTANTES),
+        F.col(f"over.{S.MES_ANO}").alias("mes_excedido"),
+    )
+
+
+def _current_team_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each team's latest upload for each month, with numbers parsed."""
+    lines = jobs.read_input(spark, data_dir, S.RAW_TEAM_PLANS)
+    latest = lines.groupBy(S.EQUIPE, S.MES_ANO).agg(F.max(U.ARQUIVO_ID).alias(U.ARQUIVO_ID))
+    return AL.coerce_allocation_columns(lines.join(latest, latest.columns, "left_semi"))
+
+
+def monthly_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each professional's month is planned over all teams and clients, and what is free."""
+    plan = _current_team_plans(spark, data_dir).where(F.col(S.PROFISSIONAL).isNotNull())
+    share = round1(F.sum(S.MES_ATUAL))
+    return plan.groupBy(S.MES_ANO, S.PROFISSIONAL).agg(
+        share.alias("ocupacao_pct"),
+        round1(100.0 - share).alias("livre_pct"),
+        round1(F.sum(AL.allocated_hours_column())).alias(S.HORAS_ALOCADAS),
+        F.count_distinct(S.CLIENTE).alias("clientes"),
+        F.count_distinct(S.EQUIPE).alias("equipes"),
+    )
+
+
 def monthly_plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned hours of each month, professional and client against the hours spent in that month.
 
     A team's plan of a month is its latest upload for that month.
     """
-    lines = jobs.read_input(spark, data_dir, S.RAW_TEAM_PLANS)
-    latest = lines.groupBy(S.EQUIPE, S.MES_ANO).agg(F.max(U.ARQUIVO_ID).alias(U.ARQUIVO_ID))
-    named = lines.where(F.col(S.PROFISSIONAL).isNotNull() & F.col(S.CLIENTE).isNotNull())
-    current = AL.coerce_allocation_columns(named.join(latest, latest.columns, "left_semi"))
+    plan = _current_team_plans(spark, data_dir)
+    current = plan.where(F.col(S.PROFISSIONAL).isNotNull() & F.col(S.CLIENTE).isNotNull())
     keys = [S.MES_ANO, S.PROFISSIONAL, S.CLIENTE]
     spent = _spent(
         jobs.valid_hours(spark, data_dir), S.MES_ANO, S.PROFISSIONAL, F.col(S.CLIENTE_CONCATENADO).alias(S.CLIENTE)
@@ -107,6 +149,89 @@ def plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _work_day() -> Column:
+    """The work day as a date; null unless the cell is an existing day written ``dd/mm/yyyy``."""
+    return F.when(F.col(S.DATA).rlike(WORK_DAY_PATTERN), F.try_to_date(S.DATA, "dd/MM/yyyy"))
+
+
+def hours_as_of_refresh(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
+    """Entries, hours and professionals of each month as every past refresh saw them.
+
+    A refresh saw what was submitted by then.  Lines typed by hand count from the start of
+    their work day, and from the first refresh on if that day can't be read.  ``time_zone``
+    is that of the refresh stamps and work days.
+
+    Each entry is given the first refresh that saw it, found among those of its day or the
+    next day with any.  Only the sums of each month then run on from refresh to refresh.
+    """
+    zone = F.lit(f" {time_zone}")
+    at = F.unix_micros(F.concat("updated_at", zone).cast("timestamp"))
+    stamps = jobs.read_input(spark, data_dir, S.RAW_STAMPS).select("updated_at").distinct().withColumn("at", at)
+    refreshes = with_positions(stamps, ["at", "updated_at"], "refresh")
+    start, count = refreshes.agg(F.min("at"), F.count(F.lit(1))).first()
+
+    def day(moment: Column | str) -> Column:
+        return F.floor(F.col(moment) / 86_400_000_000)
+
+    # One row per calendar day, however many refreshes there are.
+    days = refreshes.groupBy(day("at").alias("day")).agg(F.array_sort(F.collect_list(F.struct("at", "refresh"))).alias("next"))
+    before = F.lag("day").over(Window.orderBy("day"))
+    days = days.withColumn("before", before).select(F.explode(F.sequence(F.coalesce(F.col("before") + 1, "day"), "day")).alias("day"), "next")
+
+    typed = F.concat(_work_day().cast("string"), F.lit(" 00:00:00"), zone).cast("timestamp")
+    sent = F.greatest(F.unix_micros(F.coalesce(S.CARIMBO, typed)), F.lit(start).cast("long"))
+    entries = jobs.valid_hours(spark, data_dir).select(S.MES_ANO, S.PROFISSIONAL, S.HORAS, sent.alias("sent"))
+    saw = F.filter("next", lambda r: r["at"] >= F.col("sent"))
+    first = F.coalesce(F.get(saw, F.lit(0))["refresh"], F.element_at("next", -1)["refresh"] + 1)
+    seen = entries.withColumn("day", day("sent")).join(days, "day").withColumn("refresh", first).where(F.col("refresh") <= count)
+
+    people = seen.groupBy(S.MES_ANO, S.PROFISSIONAL, "refresh").agg(F.count(F.lit(1)).alias("n"), F.sum(S.HORAS).alias("hours"))
+    new = F.col("refresh") == F.min("refresh").over(Window.partitionBy(S.MES_ANO, S.PROFISSIONAL))
+    added = people.withColumn("new", new).groupBy(S.MES_ANO, "refresh").agg(
+        F.sum("n").alias("n"), F.sum("hours").alias("hours"), F.count_if("new").alias("new")
+    )
+    by_month = Window.partitionBy(S.MES_ANO).orderBy("refresh")
+    figures = added.select(
+        S.MES_ANO,
+        F.sum("n").over(by_month).alias("registros"),
+        round1(F.sum("hours").over(by_month)).alias("horas"),
+        F.sum("new").over(by_month).alias("profissionais"),
+        "refresh",
+        F.coalesce(F.lead("refresh").over(by_month) - 1, F.lit(count)).alias("last"),
+    )
+    each = figures.withColumn("refresh", F.explode(F.sequence(F.col("refresh").cast("long"), F.col("last").cast("long"))))
+    return each.join(refreshes, "refresh").select("updated_at", S.MES_ANO, "registros", "horas", "profissionais")
+
+
+def _working_days_before(day: Column) -> Column:
+    """How many days from Monday to Friday lie between a fixed Monday and ``day``."""
+    passed = F.date_diff(day, F.lit("1970-01-05").cast("date"))
+    return F.floor(passed / 7) * 5 + F.least(F.pmod(passed, F.lit(7)), F.lit(5))
+
+
+def timesheet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of working days between two logged days for which a professional logged nothing.
+
+    All spellings of a name count as one person.  Holidays aren't known.
+    """
+    names = reconcile_names(spark, data_dir).where(F.col("campo") == "profissional")
+    raw = jobs.read_input(spark, data_dir, S.RAW_HOURS).select(F.col(S.PROFISSIONAL).alias("grafia"), _work_day().alias("day"))
+    # Entries shrink to days before names are looked up, so someone with very many costs little.
+    logged = raw.where("grafia IS NOT NULL AND day IS NOT NULL").distinct()
+    days = logged.join(names, "grafia").select(F.col("nome").alias(S.PROFISSIONAL), "day").distinct()
+    before = F.lag("day").over(Window.partitionBy(S.PROFISSIONAL).orderBy("day"))
+    start, end = F.date_add("before", 1), F.date_sub("day", 1)
+    missing = _working_days_before(F.col("day")) - _working_days_before(start)
+    gaps = days.withColumn("before", before).withColumn("dias_uteis", missing.cast("int")).where("dias_uteis > 0")
+    # Weekends at either end aren't part of the gap; weekday 0 is Monday.
+    return gaps.select(
+        S.PROFISSIONAL,
+        F.when(F.weekday(start) > 4, F.date_add(start, 7 - F.weekday(start))).otherwise(start).alias("inicio"),
+        F.when(F.weekday(end) > 4, F.date_sub(end, F.weekday(end) - 4)).otherwise(end).alias("fim"),
+        "dias_uteis",
+    )
+
+
 def worksheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worksheet lines to correct at the source, as typed, with what is wrong with each.
 
@@ -116,7 +241,7 @@ def worksheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = jobs.read_input(spark, data_dir, S.RAW_HOURS)
     mes, ano, typed = (F.coalesce(F.col(c), F.lit("")) for c in (S.MES, S.ANO, S.HORAS))
     day = F.col(S.DATA)
-    is_day = F.when(day.rlike(WORK_DAY_PATTERN), F.try_to_date(day, "dd/MM/yyyy")).isNotNull()
+    is_day = _work_day().isNotNull()
     checked = raw.select(
         S.CARIMBO, S.PROFISSIONAL, S.CLIENTE_CONCATENADO, S.DATA, S.MES, S.ANO, S.HORAS,
         period_key(strip_white_space(mes), strip_white_space(ano)).alias(S.MES_ANO),
@@ -204,3 +329,8 @@ def explore_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, filled cells and range of every column of each readable plan upload."""
     return U.column_types(jobs.read_input(spark, data_dir, S.RAW_UPLOADS))
+
+
+def plan_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why plan uploads are rejected, and which of their numbers would silently become 0."""
+    return U.upload_findings(jobs.read_input(spark, data_dir, S.RAW_UPLOADS), S.PLAN_REQUIRED)

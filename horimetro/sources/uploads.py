@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from horimetro import schema as S
-from horimetro.functions import parse_number
+from horimetro.functions import parse_number, strip_white_space
 from horimetro.functions.numbers import NUMBER_PATTERN
 
 # Candidate delimiters in tie-break order: comma, semicolon, tab, pipe.
@@ -192,6 +192,34 @@ def column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def upload_findings(lines: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
+    """Everything wrong in the uploads, one row per finding, unreadable files included.
+
+    ``coluna_ausente``: the header lacks a ``required`` column.  ``celulas_demais``: a line has
+    more cells than the header.  ``numero_perdido``: a filled cell of a numeric plan column isn't
+    a plain number and would count as 0.  ``rejeitado`` tells whether the file can't be loaded.
+    """
+    heads = headers(lines)
+    none = F.lit(None).cast("string")
+    lacking = F.filter(F.array(*(F.lit(c.upper()) for c in required)).cast("array<string>"), lambda c: ~F.array_contains("cabecalho", F.lower(c)))
+    absent = heads.select(ARQUIVO_ID, F.lit(1).alias(LINHA), F.lit("coluna_ausente").alias("problema"), F.explode(lacking).alias("coluna"), none.alias(TEXTO))
+
+    def lost(cell: Column, name: Column) -> Column:
+        filled = cell.isNotNull() & (strip_white_space(cell) != "") & ~cell.rlike(NUMBER_PATTERN)
+        return F.when(name.isin(*S.PLAN_NUMERIC_COLUMNS) & filled, cell)
+
+    def finding(problem: str, name: Column, text: Column) -> Column:
+        return F.struct(F.lit(problem).alias("problema"), name.alias("coluna"), text.alias(TEXTO))
+
+    # Only cells with a finding leave the line, so clean files give no rows to move.
+    cells = F.zip_with("celulas", "cabecalho", lambda cell, name: finding("numero_perdido", F.upper(name), lost(cell, name)))
+    too_wide = F.size("celulas") > F.size("cabecalho")
+    found = F.when(too_wide, F.array(finding("celulas_demais", none, none))).otherwise(F.filter(cells, lambda c: c[TEXTO].isNotNull()))
+    in_lines = _data_cells(lines, heads).select(ARQUIVO_ID, LINHA, F.inline(found))
+    rejected = upload_problems(lines, required).select(ARQUIVO_ID, F.lit(True).alias("rejeitado"))
+    return absent.unionByName(in_lines).join(rejected, ARQUIVO_ID, "left").fillna(False, ["rejeitado"])
+
+
 def coerce_upload(parsed: DataFrame) -> DataFrame:
     """Parse the known numeric plan columns of uploaded cells; columns the file lacks stay null.
 

@@ -173,3 +173,98 @@ def test_names_are_reconciled(spark, scratch):
         ("profissional", "José", "José", 2), ("profissional", "Jose\u0301", "José", 1), ("profissional", " josé ", "José", 1),
         ("profissional", "Jose", "Jose", 1), ("profissional", "\x1fJosé", "\x1fJosé", 1),
     }
+
+
+def test_engagements_go_over_in_a_month(spark, scratch):
+    # Made-up hours: Ana passes 10 in February and a correction in March doesn't undo it.
+    worked = [("Ana", "Alfa", "1", "6"), ("Ana", "Alfa", "2", "5"), ("Ana", "Alfa", "3", "-4"), ("Bia", "Alfa", "1", "10"), ("Caio", "Beta", "1", "3")]
+    hours = [(None, p, c, None, m, "2025", None, None, h, None) for p, c, m, h in worked]
+    spark.createDataFrame(hours, FX.RAW_HOURS_SCHEMA).write.parquet(f"{scratch}/lancamentos.parquet")
+    totals = [("Ana", "Alfa", "4"), ("Ana", "Alfa", "6"), ("Bia", "Alfa", "10"), ("Caio", "Beta", "n/d"), ("Davi", "Beta", "8"), ("Davi", None, "8")]
+    plan = [(p, c, None, None, None, t, None, None) for p, c, t in totals]
+    spark.createDataFrame(plan, FX.PLAN_SCHEMA).write.parquet(f"{scratch}/alocacao_csv.parquet")
+    assert set(map(tuple, reviews.engagement_overruns(spark, scratch).collect())) == {
+        ("Ana", "Alfa", 10.0, 7.0, 3.0, "02/2025"),
+        ("Bia", "Alfa", 10.0, 10.0, 0.0, None),
+        ("Caio", "Beta", 0.0, 3.0, -3.0, None),
+        ("Davi", "Beta", 8.0, 0.0, 8.0, None),
+    }
+
+
+def test_monthly_capacity(spark, folder):
+    assert set(map(tuple, reviews.monthly_capacity(spark, folder).collect())) == {
+        ("03/2025", "AnaB", 10.0, 90.0, 3.2, 1, 1), ("03/2025", "Caio", 50.0, 50.0, 4.0, 1, 1)
+    }
+
+
+def _sent_hours(spark, scratch, stamps):
+    sent = [
+        (datetime(2025, 1, 5, 12), "Ana", "01/01/2025", "1"),  # seen by the first refresh, at that very moment
+        (datetime(2025, 1, 5, 12, 0, 1), "Ana", "", "2"),  # a second late
+        (datetime(2025, 1, 8), "Bia", "", "4"),  # on a day without a refresh
+        (None, "Caio", "10/01/2025", "8"),  # typed by hand: counts from that day on
+        (None, None, "31/02/2025", "16"),  # no such day: always seen
+        (datetime(2025, 2, 1), "Davi", "", "32"),  # after the last refresh
+    ]
+    hours = [(at, p, "Alfa", None, "1", "2025", day, None, h, None) for at, p, day, h in sent]
+    spark.createDataFrame(hours, FX.RAW_HOURS_SCHEMA).write.parquet(f"{scratch}/lancamentos.parquet")
+    spark.createDataFrame([(s, 1) for s in stamps], "updated_at string, registros long").write.parquet(f"{scratch}/atualizacoes.parquet")
+
+
+def test_hours_as_each_refresh_saw_them(spark, scratch):
+    first, second, third = "2025-01-05 12:00:00", "2025-01-05 18:00:00", "2025-01-10 00:00:00"
+    _sent_hours(spark, scratch, [third, first, second, first])
+    assert sorted(map(tuple, reviews.hours_as_of_refresh(spark, scratch).collect())) == [
+        (first, "01/2025", 2, 17.0, 2), (second, "01/2025", 3, 19.0, 2), (third, "01/2025", 5, 31.0, 4)
+    ]
+    # Three hours behind UTC, each refresh happened later and saw more.
+    west = reviews.hours_as_of_refresh(spark, scratch, "America/Sao_Paulo")
+    assert sorted(map(tuple, west.collect())) == [
+        (first, "01/2025", 3, 19.0, 2), (second, "01/2025", 3, 19.0, 2), (third, "01/2025", 5, 31.0, 4)
+    ]
+
+
+def test_no_refresh_saw_nothing(spark, scratch):
+    _sent_hours(spark, scratch, [])
+    assert reviews.hours_as_of_refresh(spark, scratch).collect() == []
+
+
+def test_timesheet_gaps(spark, scratch):
+    days = {
+        "Ana": ["03/03/2025", "04/03/2025", "07/03/2025", "10/03/2025"],  # Wednesday and Thursday; a weekend is no gap
+        " ana": ["14/03/2025", "14/03/2025", "30/02/2025"],  # the same person
+        "Bia": ["01/03/2025", "15/03/2025", "3/4/2025"],  # Saturday to Saturday
+        "Caio": ["03/03/2025"],
+        " ": ["03/03/2025", "10/03/2025"],
+    }
+    hours = [(None, p, None, None, None, None, d, None, None, None) for p, found in days.items() for d in found]
+    spark.createDataFrame(hours, FX.RAW_HOURS_SCHEMA).write.parquet(f"{scratch}/lancamentos.parquet")
+    spark.createDataFrame([], FX.PLAN_SCHEMA).write.parquet(f"{scratch}/alocacao_csv.parquet")
+    got = {(p, str(a), str(b), n) for p, a, b, n in reviews.timesheet_gaps(spark, scratch).collect()}
+    assert got == {
+        ("Ana", "2025-03-05", "2025-03-06", 2), ("Ana", "2025-03-11", "2025-03-13", 3), ("Bia", "2025-03-03", "2025-03-14", 10)
+    }
+
+
+def test_upload_findings(spark, scratch):
+    lines = [
+        (1, 1, "﻿PROFISSIONAL;CLIENTE;MES_ATUAL;HORAS_MES;NOTA\r"),
+        (1, 2, 'Ana;Alfa;50%;"1,5";x\r'),
+        (1, 3, "Bia;Alfa; ; ;n/d"),  # blank cells and notes lose nothing
+        (1, 4, "Bia;Alfa; 5 ;1e2"),
+        (2, 1, "profissional,cliente,mes_atual"),
+        (2, 2, "Ana,Alfa,x"),
+        (2, 3, "Ana,Alfa,x,9"),
+        (3, 2, "a,b"),  # a file without its header
+        (4, 1, "PROFISSIONAL|CLIENTE|MES_ATUAL|HORAS_MES"),
+        (4, 2, "Ana|Alfa|10|20"),
+    ]
+    spark.createDataFrame(lines, "arquivo_id long, linha int, texto string").write.parquet(f"{scratch}/planos_csv.parquet")
+    got = reviews.plan_upload_audit(spark, scratch).collect()
+    assert sorted(map(tuple, got), key=str) == [
+        (1, 2, "numero_perdido", "HORAS_MES", "1,5", False),
+        (1, 2, "numero_perdido", "MES_ATUAL", "50%", False),
+        (2, 1, "coluna_ausente", "HORAS_MES", None, True),
+        (2, 2, "numero_perdido", "MES_ATUAL", "x", True),
+        (2, 3, "celulas_demais", None, None, True),
+    ]
