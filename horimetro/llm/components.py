@@ -26,7 +26,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        larger = stage(larger, "components")
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(least, "u").where("v <> m").select("v", "m").union(least.select("u", "m"))
         edges = stage(smaller.toDF("u", "v").distinct(), "components")

@@ -161,7 +161,7 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str = "text", words:
     sets = stage(_full_sets(texts.join(shared.select("id").distinct(), "id", "left_semi"), words).dropDuplicates(["id"]), "full-sets")
     live = stage(_with_bounds(shared, about, sets, percent), "minhash-tables")
     links, known, hubs = None, None, 1
-    while not live.isEmpty():
+    while True:
         # In each table some texts are hubs, and all others are compared with them.  A hub
         # has then met everyone, and a table whose texts are all connected is finished.
         # So a group of copies takes one comparison a text, not one a pair.
@@ -171,9 +171,10 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str = "text", words:
         ends = (F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least"))
         span = groups.groupBy("key").agg(*ends).where("low < high").select("key", "least")
         groups = stage(groups.join(span, "key").where("least <= most").drop("least"), "minhash-tables")
+        if groups.isEmpty():
+            break
         part = F.pmod(F.xxhash64("id"), F.lit(hubs))
         hub = groups.groupBy("key", part.alias("part")).agg(F.min(F.struct("id", "component", "size", "most", "bits")).alias("hub"))
-        hub = stage(hub.select("key", "hub"), "minhash-hubs")
         met = groups.join(hub, "key").where("component <> hub.component and size <= hub.most and hub.size <= most")
         met = met.where(_differing(F.col("bits"), F.col("hub.bits")) <= MOST_DIFFERENT)
         pairs = met.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
@@ -181,10 +182,10 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str = "text", words:
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             known = connected_components(links)
-        live = stage(groups.drop("component").join(hub.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti"), "minhash-tables")
+        live = groups.drop("component").join(hub.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti")
         # Tables that several hubs leave unconnected hold texts that don't link, and these
         # need all their comparisons anyway, so soon there are many hubs at once.
-        hubs *= max(4, hubs)
+        hubs *= 16 * hubs
     every = copies if links is None else copies.union(links)
     component = stage(connected_components(every), "minhash-groups").withColumnRenamed("component", "component_id")
     result = found.select("id", "n_shingles").join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
