@@ -30,6 +30,8 @@ _PARTS = 3
 # Candidates that differ in more of these bit pairs are not compared.  A pair at the threshold
 # of 0.85 differs in 8 on average and exceeds this once in about 100,000 times.
 MOST_DIFFERENT = 21
+# Numbers of 64 bits that hold the parity bits of a set.
+PARITY_WORDS = 8
 _SKETCH = "n_shingles long, s1 long, s2 long, keys array<long>, bits array<long>"
 _EVEN = 0x5555555555555555
 
@@ -51,6 +53,18 @@ def minhash_sketch(hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np
     return keys, bits
 
 
+def parity_bits(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``PARITY_WORDS`` numbers a set; each bit tells if an odd count of its n-grams falls on it.
+
+    An n-gram of both sets cancels out, so two sets differ in at least as many n-grams as in bits.
+    """
+    owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    place = (mix(hashes) % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    words = np.zeros((len(ends) - 1) * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(words, owner * PARITY_WORDS + place // 64, np.uint64(1) << (place % 64).astype(np.uint64))
+    return words.reshape(-1, PARITY_WORDS)
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     ends = np.arange(0, values.size + 1, values.shape[1] or 1, dtype=np.int32)
     return pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1).view(np.int64)))
@@ -82,9 +96,9 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     def whole(ids, data, offsets, hashes, ends):
         grams = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(hashes.view(np.int64)))
-        return pa.record_batch([ids, grams], ["id", "grams"])
+        return pa.record_batch([ids, grams, _lists(parity_bits(hashes, ends))], ["id", "grams", "parity"])
 
-    return docs.mapInArrow(_each_block(words, whole), "id long, grams array<long>")
+    return docs.mapInArrow(_each_block(words, whole), "id long, grams array<long>, parity array<long>")
 
 
 def tables(sets: DataFrame) -> DataFrame:
@@ -112,13 +126,21 @@ def _differing(a: Column, b: Column) -> Column:
     return parts[0] + parts[1] + parts[2]
 
 
+def _may_link(a: Column, b: Column, sizes: Column, percent: int) -> Column:
+    """False only if the parity bits prove that two sets, of ``sizes`` n-grams together, don't link."""
+    odd = F.bit_count(a[0].bitwiseXOR(b[0]))
+    for i in range(1, PARITY_WORDS):
+        odd = odd + F.bit_count(a[i].bitwiseXOR(b[i]))
+    return (100 + percent) * odd <= (100 - percent) * sizes
+
+
 def largest_partner(size: Column, own: Column, percent: int) -> Column:
     """Most n-grams that a set can have which links to one of ``size``, ``own`` of them in no other set."""
     return F.floor((size - own) * (100 + percent) / percent).cast("int") - size
 
 
 def _with_bounds(live: DataFrame, about: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Adds to each text of a table its bits, its size and the largest size that it can link to.
+    """Adds to each text of a table its bits of both kinds, its size and the largest size that it can link to.
 
     Copies of a template differ in n-grams that nothing else has, which often rules out
     that they link to each other at all.
@@ -126,9 +148,9 @@ def _with_bounds(live: DataFrame, about: DataFrame, sets: DataFrame, percent: in
     single = sets.select("id", F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.min("id").alias("id"))
     own = single.where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
     size = F.size("grams")
-    sized = sets.select("id", size.alias("size")).join(own, "id", "left").join(about.select("id", "bits"), "id")
+    sized = sets.select("id", size.alias("size"), "parity").join(own, "id", "left").join(about.select("id", "bits"), "id")
     most = largest_partner(F.col("size"), F.coalesce("own", F.lit(0)), percent)
-    return live.join(stage(sized.select("id", "size", most.alias("most"), "bits"), "set-sizes"), "id")
+    return live.join(stage(sized.select("id", "size", most.alias("most"), "bits", "parity"), "set-sizes"), "id")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -167,16 +189,18 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str = "text", words:
         # So a group of copies takes one comparison a text, not one a pair.
         groups = live.withColumn("component", F.col("id"))
         if known is not None:
-            groups = live.join(known, "id", "left").select("key", "id", "size", "most", "bits", F.coalesce("component", "id").alias("component"))
+            groups = live.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
         ends = (F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least"))
         span = groups.groupBy("key").agg(*ends).where("low < high").select("key", "least")
         groups = stage(groups.join(span, "key").where("least <= most").drop("least"), "minhash-tables")
         if groups.isEmpty():
             break
         part = F.pmod(F.xxhash64("id"), F.lit(hubs))
-        hub = groups.groupBy("key", part.alias("part")).agg(F.min(F.struct("id", "component", "size", "most", "bits")).alias("hub"))
+        hub = groups.groupBy("key", part.alias("part")).agg(F.min(F.struct("id", "component", "size", "most", "bits", "parity")).alias("hub"))
         met = groups.join(hub, "key").where("component <> hub.component and size <= hub.most and hub.size <= most")
         met = met.where(_differing(F.col("bits"), F.col("hub.bits")) <= MOST_DIFFERENT)
+        # Near copies of one text that stay below the threshold end here, not as pairs to be confirmed.
+        met = met.where(_may_link(F.col("parity"), F.col("hub.parity"), F.col("size") + F.col("hub.size"), percent))
         pairs = met.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
         new = stage(_confirmed(pairs, sets, percent), "minhash-links")
         if not new.isEmpty():

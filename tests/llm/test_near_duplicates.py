@@ -58,6 +58,38 @@ def test_rows_of_one_id_stay(spark):
     assert got == [(3, 1, 3, True), (7, 1, 3, False), (7, 1, 3, False), (7, 1, 3, False)]
 
 
+def test_copies_below_the_threshold_are_not_compared_in_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(150):  # made-up copies of one text; three places of each are edited, with few different words
+        words = [f"t{i}" for i in range(150)]
+        for place in rng.sample(range(150), 3):
+            words[place] = f"e{rng.randrange(3)}"
+        texts.append(" ".join(words))
+    compared, confirmed = [], minhash._confirmed
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(docs, "doc_id").collect()}
+    assert got == dict(enumerate(_groups(_sets(texts), 85)))
+    assert sum(compared) < 2 * len(texts)
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(4)
+    for own in (0, 1, 12, 90, 2000):
+        shared, *more = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (300, own, own // 2))
+        ends = np.cumsum([0, 300 + own, 0, 300 + own // 2])
+        bits = minhash.parity_bits(np.concatenate([shared, more[0], shared, more[1]]), ends)
+        odd = int(np.bitwise_count(bits[0] ^ bits[2]).sum())
+        assert odd <= own + own // 2 and not bits[1].any()
+        assert own != 90 or odd > 80
+
+
 def test_keys_meet_as_often_as_the_similarity_says():
     rng = np.random.default_rng(2)
     same = 0
