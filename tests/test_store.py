@@ -186,6 +186,14 @@ def test_only_changed_months_are_rewritten(spark, store):
     assert _month_files(store) == after
 
 
+def test_repeated_names_take_little_room(spark, store):
+    names = F.sha2((F.xxhash64("id") % 20000).cast("string"), 256)  # in no order, 2.5 MB of different ones
+    store.overwrite(spark.range(0, 400000, 1, 1).select(names.alias("nome")), "nomes")
+    folder = store.folder_of(store.version("nomes")).removeprefix("file:")
+    columns = [pq.ParquetFile(f).metadata.row_group(0).column(0) for f in glob.glob(f"{folder}/*.parquet")]
+    assert sum(c.total_compressed_size for c in columns) < 4_000_000
+
+
 def test_a_table_stored_whole_is_compared_too(spark, store):
     raw = FX.raw_hours(spark)
     ingest.refresh_hours(store, raw, "2026-01-01 00:00:00")
