@@ -186,6 +186,14 @@ def test_only_changed_months_are_rewritten(spark, store):
     assert _month_files(store) == after
 
 
+def test_parts_are_written_where_their_rows_are_read(spark, store):
+    rows = spark.range(0, 400, 1, 4).select("id", (F.col("id") % 3).cast("string").alias("mes"))
+    places = store.overwrite_parts(rows, "numeros", "mes", ["0", "1", "2"], {})
+    assert sorted(r.id for r in store.read("numeros").collect()) == list(range(400)) and len(places) == 3
+    files = spark.table(store.qualified(store.version("numeros"))).select(F.floor(F.col("id") / 100).alias("task"), "_metadata.file_path")
+    assert files.distinct().count() == files.select("file_path").distinct().count() == 12
+
+
 def test_repeated_names_take_little_room(spark, store):
     names = F.sha2((F.xxhash64("id") % 20000).cast("string"), 256)  # in no order, 2.5 MB of different ones
     store.overwrite(spark.range(0, 400000, 1, 1).select(names.alias("nome")), "nomes")
