@@ -197,7 +197,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         )
 
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    out = docs.withColumn("_language", predict(text))
+    # Spark runs a deterministic function again for a filter on its result, in a second worker.
+    out = docs.withColumn("_language", predict.asNondeterministic()(text))
     return out.withColumns(
         {
             "lang_pred": F.when(has_letter, F.col("_language.lang_pred")).otherwise(UNDETERMINED),

@@ -32,6 +32,11 @@ def test_documents_without_a_language_go(spark, docs):
     assert {r.doc_id: r.lang for r in kept.collect()}[3] == "aa"
 
 
+def test_each_language_is_predicted_once(spark, docs, capsys):
+    pipeline.keep_known_languages(spark, docs[0], "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_one_of_similar_documents_stays(spark, docs):
     kept = pipeline.keep_one_of_similar(spark, docs[0], "")
     # 5 and 9 share 16 of 18 n-grams.
